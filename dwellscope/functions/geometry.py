@@ -200,3 +200,42 @@ def edge_crossing_cols(x: Column, y: Column, x1: Column, y1: Column, x2: Column,
     """The crossing test of one edge against columns (used by the band join)."""
     xint = (y - y1) * (x2 - x1) / (y2 - y1) + x1
     return (y > lo) & (y <= hi) & (x <= mx) & ((x1 == x2) | (x <= xint))
+
+
+# Reference SQL (DuckDB): outline vertices, crossing edges and the areas that
+# contain each main-collector reading, found by joining readings to edges and
+# keeping odd crossing counts.  Needs the pings_xy fragment.
+AREA_EDGES_SQL = """
+area_json AS (
+  SELECT id, CASE WHEN json_valid(cordinate) AND json_type(cordinate) = 'ARRAY' THEN cordinate END AS c
+  FROM area
+),
+area_idx AS (
+  SELECT id, c, json_array_length(c) AS n, unnest(range(CAST(json_array_length(c) AS BIGINT))) AS i
+  FROM area_json WHERE c IS NOT NULL
+),
+area_verts AS (
+  SELECT id AS area_id, i, n,
+         TRY_CAST(trim(json_extract_string(c, '$[' || i || '].lat')) AS DOUBLE) AS x,
+         TRY_CAST(trim(json_extract_string(c, '$[' || i || '].lng')) AS DOUBLE) AS y
+  FROM area_idx
+),
+area_good AS (
+  SELECT area_id FROM area_verts GROUP BY area_id HAVING count(x) = count(*) AND count(y) = count(*)
+),
+area_edges AS (
+  SELECT a.area_id, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+  FROM area_verts a JOIN area_verts b ON a.area_id = b.area_id AND b.i = (a.i + 1) % a.n
+  WHERE a.area_id IN (SELECT area_id FROM area_good) AND a.y <> b.y
+)"""
+
+PING_HITS_SQL = """
+ping_hits AS (
+  SELECT p._id, e.area_id
+  FROM pings_xy p JOIN area_edges e
+    ON p.y > least(e.y1, e.y2) AND p.y <= greatest(e.y1, e.y2) AND p.x <= greatest(e.x1, e.x2)
+   AND (e.x1 = e.x2 OR p.x <= (p.y - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) + e.x1)
+  WHERE NOT isnan(p.x) AND NOT isnan(p.y)
+  GROUP BY p._id, e.area_id
+  HAVING count(*) % 2 = 1
+)"""

@@ -58,3 +58,29 @@ def position_xy(position: Column, dtype: T.DataType, strict: bool = False) -> tu
 def usable_xy(x: Column, y: Column) -> Column:
     """True when both coordinates are present and not NaN."""
     return x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+
+
+# Reference SQL (DuckDB) for decoded positions of the main collector: text is
+# read as a JSON object once single quotes become double quotes; a trailing
+# comma or anything that is not a JSON object gives NULL coordinates.
+PINGS_XY_SQL = """
+pings_json AS (
+  SELECT *, CASE WHEN json_valid(replace(POSITION, '''', '"'))
+                  AND NOT regexp_matches(replace(POSITION, '''', '"'), ',\\s*[}\\]]')
+                 THEN replace(POSITION, '''', '"') END AS j
+  FROM pings
+),
+pings_xy AS (
+  SELECT _id, CLIMAC, WINDOW_START, POSITION,
+         CASE WHEN json_type(j) = 'OBJECT' THEN TRY_CAST(trim(json_extract_string(j, '$.X')) AS DOUBLE) END AS x,
+         CASE WHEN json_type(j) = 'OBJECT' THEN TRY_CAST(trim(json_extract_string(j, '$.Y')) AS DOUBLE) END AS y
+  FROM pings_json
+)"""
+
+# Reference SQL (DuckDB) for decoded positions of the document collector.
+DOCS_XY_SQL = """
+docs_xy AS (
+  SELECT _id, CLIMAC, WINDOW_START, POSITION,
+         TRY_CAST(trim(POSITION.X) AS DOUBLE) AS x, TRY_CAST(trim(POSITION.Y) AS DOUBLE) AS y
+  FROM ping_docs
+)"""

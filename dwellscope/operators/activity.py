@@ -102,3 +102,59 @@ def unzoned_pings(pings: DataFrame, areas: DataFrame, ignore: tuple[int, ...] =
             .groupBy("day").agg(F.count("*").alias("readings"),
                                 F.count_if(usable & ~inside_any).alias("outside"),
                                 F.count_if(~usable).alias("unplaced")))
+
+
+def _hits_sql(body: str) -> str:
+    from ..functions import sqltext as q
+    return q.compose(q.HITS, body)
+
+
+def _ping_counts_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    return q.compose(q.HITS + [q.slot_cte(route)], """
+SELECT 'all' AS scope, count(*) AS n FROM pings
+UNION ALL
+SELECT 'area' || s.slot AS scope, count(h._id) AS n
+FROM route_slots s LEFT JOIN ping_hits h ON h.area_id = s.area_id GROUP BY s.slot""")
+
+
+# Reference SQL (DuckDB) for the activity reports.
+PING_COUNTS_SQL = _ping_counts_sql([2, 3, 5, 8])
+DAILY_DEVICES_SQL = """
+WITH r AS (SELECT CLIMAC AS climac, CAST(make_timestamp(WINDOW_START * 1000000) AS DATE) AS day
+           FROM pings WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL),
+firsts AS (SELECT climac, min(day) AS day FROM r GROUP BY 1),
+news AS (SELECT day, count(*) AS new_devices FROM firsts GROUP BY 1)
+SELECT r.day, count(DISTINCT r.climac) AS devices, count(*) AS readings, coalesce(max(news.new_devices), 0) AS new_devices
+FROM r LEFT JOIN news ON news.day = r.day GROUP BY r.day"""
+DEVICE_VISITS_SQL = """
+WITH r AS (SELECT CLIMAC AS climac, WINDOW_START AS t FROM pings WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY climac ORDER BY t) IS NULL
+                      OR t - lag(t) OVER (PARTITION BY climac ORDER BY t) > 1800 THEN 1 ELSE 0 END AS new FROM r),
+v AS (SELECT *, sum(new) OVER (PARTITION BY climac ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM g)
+SELECT climac, make_timestamp(min(t) * 1000000) AS visit_start, make_timestamp(max(t) * 1000000) AS visit_end,
+       count(*) AS readings, CAST(round_even((max(t) - min(t)) / 60.0, 0) AS BIGINT) AS minutes
+FROM v GROUP BY climac, visit"""
+TOP_DEVICES_SQL = """
+WITH c AS (SELECT CLIMAC AS climac, count(*) AS readings FROM pings
+           WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, climac) AS INTEGER) AS rank, climac, readings
+FROM c ORDER BY readings DESC, climac LIMIT 10"""
+AREA_HOURLY_OCCUPANCY_SQL = _hits_sql("""
+SELECT h.area_id, make_timestamp((p.WINDOW_START - p.WINDOW_START % 3600) * 1000000) AS hour,
+       count(DISTINCT p.CLIMAC) AS devices, count(*) AS readings
+FROM ping_hits h JOIN pings_xy p ON p._id = h._id
+WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL GROUP BY 1, 2""")
+AREA_ARRIVALS_BY_HOUR_SQL = _hits_sql("""
+, firsts AS (SELECT p.CLIMAC, h.area_id, min(p.WINDOW_START) AS t
+             FROM ping_hits h JOIN pings_xy p ON p._id = h._id
+             WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL GROUP BY 1, 2)
+SELECT area_id, make_timestamp((t - t % 3600) * 1000000) AS hour, count(*) AS arrivals FROM firsts GROUP BY 1, 2""")
+UNZONED_PINGS_SQL = _hits_sql("""
+, named AS (SELECT DISTINCT _id FROM ping_hits WHERE area_id <> 14)
+SELECT CAST(make_timestamp(p.WINDOW_START * 1000000) AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE p.x IS NOT NULL AND p.y IS NOT NULL AND NOT isnan(p.x) AND NOT isnan(p.y)
+                        AND n._id IS NULL) AS outside,
+       count(*) FILTER (WHERE p.x IS NULL OR p.y IS NULL OR isnan(p.x) OR isnan(p.y)) AS unplaced
+FROM pings_xy p LEFT JOIN named n ON n._id = p._id
+WHERE p.WINDOW_START IS NOT NULL GROUP BY 1""")

@@ -35,3 +35,16 @@ def orphan_cases(cases: DataFrame, results: DataFrame) -> DataFrame:
 def results_dedup(results: DataFrame) -> DataFrame:
     """Stored rows appended more than once collapse to one (NULL equals NULL)."""
     return results.distinct()
+
+
+# Reference SQL (DuckDB) for the case bookkeeping reports.
+CASE_SUMMARY_SQL = """
+SELECT c.id, CAST(json_array_length(c.destination_id) + 1 AS INTEGER) AS route_length,
+       count(w.case_id) AS stored_rows, count(DISTINCT w.climac) AS devices
+FROM odcase c LEFT JOIN wifi_main w ON w.case_id = c.id GROUP BY c.id, c.destination_id"""
+ORPHAN_CASES_SQL = """
+SELECT id, 'case without results' AS kind FROM odcase WHERE id NOT IN (SELECT case_id FROM wifi_main)
+UNION ALL
+SELECT DISTINCT case_id AS id, 'results without case' AS kind FROM wifi_main
+WHERE case_id NOT IN (SELECT id FROM odcase)"""
+RESULTS_DEDUP_SQL = "SELECT DISTINCT * FROM wifi_main"

@@ -95,3 +95,28 @@ def hourly_arrivals(results: DataFrame, lo, hi, case_id: int | None = None,
                  truncate_ntz_to_hour(F.col(f"area{i}_first_seen")).alias("hour"))
         for i in slots])).alias("r")).select("r.column", "r.hour")
     return long.where(F.col("hour").isNotNull()).groupBy("column", "hour").agg(F.count("*").alias("n"))
+
+
+# Reference SQL (DuckDB) for the read-back reports over stored results.
+VALUE_DISTRIBUTION_SQL = """
+SELECT area1_total AS value, count(*) AS n FROM wifi_main WHERE area1_total IS NOT NULL GROUP BY 1"""
+MULTI_DISTRIBUTION_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'area{i}_category' AS \"column\", area{i}_category AS value, count(*) AS n "
+    f"FROM wifi_main WHERE area{i}_category IS NOT NULL GROUP BY 2" for i in range(1, 5))
+DWELL_CATEGORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT climac, case_id, CAST({i} AS INTEGER) AS slot, area{i}_total AS total, "
+    f"CASE WHEN area{i}_total < 1 THEN 'Just Seen' WHEN area{i}_total < 10 THEN '1-9' "
+    f"WHEN area{i}_total < 20 THEN '10-19' WHEN area{i}_total < 30 THEN '20-29' "
+    f"WHEN area{i}_total < 40 THEN '30-39' WHEN area{i}_total < 50 THEN '40-49' ELSE '50+' END AS label "
+    f"FROM wifi_main WHERE area{i}_total IS NOT NULL" for i in range(1, 5))
+ORIGIN_WINDOW_SQL = """
+SELECT * FROM wifi_main
+WHERE area1_first_seen >= TIMESTAMP '2026-03-05 00:00:00' AND area1_last_seen <= TIMESTAMP '2026-03-09 00:00:00'"""
+FIRST_SEEN_HOURS_SQL = "SELECT " + ", ".join(
+    f"date_trunc('hour', area{i}_first_seen) AS area{i}_first_seen" for i in range(1, 5)) + " FROM wifi_main"
+HOURLY_ARRIVALS_SQL = """
+WITH kept AS (SELECT * FROM wifi_main WHERE area1_first_seen >= TIMESTAMP '2026-03-02 00:00:00'
+                                        AND area1_last_seen <= TIMESTAMP '2026-03-16 00:00:00')
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'area{i}_first_seen' AS \"column\", date_trunc('hour', area{i}_first_seen) AS hour, count(*) AS n "
+    f"FROM kept WHERE area{i}_first_seen IS NOT NULL GROUP BY 2" for i in range(1, 5))

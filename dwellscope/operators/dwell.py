@@ -168,3 +168,65 @@ def device_area_dwell(pings: DataFrame, areas: DataFrame,
     return agg.select("climac", "area_id", us_to_ts(F.col("lo")).alias("first_seen"),
                       us_to_ts(F.col("hi")).alias("last_seen"), "readings",
                       total.alias("total"), dwell_label(total).alias("category"))
+
+
+def _dwell_sql(route: list[int], with_main: bool) -> str:
+    from ..functions import sqltext as q
+    cols, joins = q.wide_select(len(route), with_main)
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()],
+                     f"SELECT {cols} FROM devices d\n{joins}")
+
+
+def _long_sql(route: list[int], select: str) -> str:
+    from ..functions import sqltext as q
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()], select)
+
+
+# Reference SQL (DuckDB) for the reports of this module, default route 2, 3, 5, 8.
+DWELL_REPORT_SQL = _dwell_sql([2, 3, 5, 8], True)
+ASSEMBLE_WIDE_SQL = _dwell_sql([2, 3, 5, 8], False)
+AREA_SEEN_SQL = _long_sql([2, 3, 5, 8], """
+SELECT climac, slot, make_timestamp(lo * 1000000) AS first_seen, make_timestamp(hi * 1000000) AS last_seen
+FROM dev_slot""")
+AREA_DWELL_SQL = _long_sql([2, 3, 5, 8], """
+SELECT climac, slot, n AS readings, CAST(round_even(n * 30 / 60.0, 0) AS BIGINT) AS total FROM dev_slot""")
+DISTINCT_DEVICES_SQL = """
+SELECT DISTINCT CLIMAC AS climac FROM pings WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL"""
+OVERALL_SEEN_SQL = """
+SELECT CLIMAC AS climac, make_timestamp(min(WINDOW_START) * 1000000) AS first_seen,
+       make_timestamp(max(WINDOW_START) * 1000000) AS last_seen
+FROM pings WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL GROUP BY 1"""
+OVERALL_SPAN_SQL = """
+SELECT CLIMAC AS climac, CAST(round_even((max(WINDOW_START) - min(WINDOW_START)) / 60.0, 0) AS BIGINT) AS main_total
+FROM pings WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL GROUP BY 1"""
+
+
+def _device_area_sql() -> str:
+    from ..functions import sqltext as q
+    tot = "CAST(round_even(count(*) * 30 / 60.0, 0) AS BIGINT)"
+    return q.compose(q.HITS, f"""
+SELECT p.CLIMAC AS climac, h.area_id, make_timestamp(min(p.WINDOW_START) * 1000000) AS first_seen,
+       make_timestamp(max(p.WINDOW_START) * 1000000) AS last_seen, count(*) AS readings,
+       {tot} AS total, {q.label(tot)} AS category
+FROM ping_hits h JOIN pings_xy p ON p._id = h._id
+WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL
+GROUP BY 1, 2""")
+
+
+DEVICE_AREA_DWELL_SQL = _device_area_sql()
+
+
+def _category_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    cols, joins = q.wide_select(len(route), True)
+    labels = ", ".join(f"('{lab}', {i + 1})" for i, lab in enumerate(
+        ["Just Seen", "1-9", "10-19", "20-29", "30-39", "40-49", "50+"]))
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()], f"""
+, rep AS (SELECT {cols} FROM devices d
+{joins}),
+labels AS (SELECT * FROM (VALUES {labels}) t(label, label_order))
+SELECT l.label, CAST(l.label_order AS INTEGER) AS label_order, count(r.climac) AS n
+FROM labels l LEFT JOIN rep r ON r.area1_category = l.label GROUP BY 1, 2""")
+
+
+CATEGORY_DISTRIBUTION_SQL = _category_sql([2, 3, 5, 8])

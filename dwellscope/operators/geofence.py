@@ -186,3 +186,25 @@ def geofence_join(readings: DataFrame, areas: DataFrame, key: list[str] | None =
     if not key:
         raise ValueError("the band join needs key columns that identify a reading")
     return _band_join(readings, areas, key)
+
+
+def _sql(body: str) -> str:
+    from ..functions import sqltext as q
+    return q.compose(q.HITS, body)
+
+
+def _tag_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    cols = ", ".join(
+        f"CASE WHEN EXISTS (SELECT 1 FROM ping_hits h JOIN route_slots s ON s.area_id = h.area_id "
+        f"WHERE h._id = p._id AND s.slot = {i}) THEN 'in' ELSE 'out' END AS area{i}_in"
+        for i in range(1, len(route) + 1))
+    return q.compose(q.HITS + [q.slot_cte(route)], f"SELECT p._id, {cols} FROM pings p")
+
+
+# Reference SQL (DuckDB) for the geofence queries.
+GEOFENCE_JOIN_SQL = _sql("SELECT _id, area_id FROM ping_hits")
+GEOFENCE_FILTER_SQL = _sql("""
+SELECT p._id, p.CLIMAC, p.WINDOW_START, p.POSITION FROM pings p JOIN ping_hits h ON h._id = p._id
+WHERE h.area_id = 6""")
+GEOFENCE_TAG_SQL = _tag_sql([2, 3, 5, 8])

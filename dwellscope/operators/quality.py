@@ -97,3 +97,49 @@ def request_validation(requests: DataFrame, areas: DataFrame) -> DataFrame:
     problems = F.filter(F.array(*[F.when(checks[k], F.lit(k)) for k in REQUEST_PROBLEMS]),
                         lambda p: p.isNotNull())
     return r.select("request_id", (F.size(problems) == 0).alias("valid"), problems.alias("problems"))
+
+
+# Reference SQL (DuckDB) for the quality reports.
+PING_DEDUP_SQL = """
+SELECT min(_id) AS _id, CLIMAC, WINDOW_START, POSITION FROM pings GROUP BY CLIMAC, WINDOW_START, POSITION"""
+
+
+def _quality_sql() -> str:
+    from ..functions.positions import DOCS_XY_SQL, PINGS_XY_SQL
+    parts = []
+    for src, rel in (("pings", "pings_xy"), ("ping_docs", "docs_xy")):
+        checks = {
+            "null device": "CLIMAC IS NULL", "empty device": "CLIMAC = ''",
+            "placeholder device": "CLIMAC = '00:00:00:00:00:00'",
+            "capital letters": "regexp_matches(CLIMAC, '[A-F]')", "null time": "WINDOW_START IS NULL",
+            "no position": "POSITION IS NULL",
+            "unreadable position": "POSITION IS NOT NULL AND (x IS NULL OR y IS NULL)",
+            "nan position": "isnan(x) OR isnan(y)",
+        }
+        for issue, cond in checks.items():
+            parts.append(f"SELECT '{src}' AS source, '{issue}' AS issue, count(*) FILTER (WHERE {cond}) AS n FROM {rel}")
+        parts.append(f"SELECT '{src}' AS source, 'repeat' AS issue, coalesce(sum(c - 1), 0) AS n FROM "
+                     f"(SELECT count(*) AS c FROM {rel} GROUP BY CLIMAC, WINDOW_START, POSITION)")
+    return "WITH " + ",".join([PINGS_XY_SQL, DOCS_XY_SQL]) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+PING_QUALITY_REPORT_SQL = _quality_sql()
+
+
+def _area_validation_sql() -> str:
+    from ..functions.geometry import AREA_EDGES_SQL
+    return "WITH " + AREA_EDGES_SQL + """
+, v AS (SELECT area_id, list(struct_pack(x := x, y := y) ORDER BY i) AS vs FROM area_verts
+        WHERE area_id IN (SELECT area_id FROM area_good) GROUP BY 1),
+d AS (SELECT a.id, a.cordinate, j.c,
+             CASE WHEN j.c IS NULL THEN NULL WHEN json_array_length(j.c) = 0 THEN [] ELSE v.vs END AS vs
+      FROM area a JOIN area_json j ON j.id = a.id LEFT JOIN v ON v.area_id = a.id),
+o AS (SELECT *, CASE WHEN len(vs) >= 2 AND vs[len(vs)] = vs[1] THEN vs[1:len(vs) - 1] ELSE vs END AS open FROM d)
+SELECT id, CAST(len(open) AS INTEGER) AS n_vertices,
+       CASE WHEN cordinate IS NULL THEN 'missing' WHEN vs IS NULL THEN 'unreadable'
+            WHEN len(vs) = 0 THEN 'empty' WHEN len(list_distinct(open)) < 3 THEN 'too few vertices'
+            ELSE 'ok' END AS status
+FROM o"""
+
+
+AREA_VALIDATION_SQL = _area_validation_sql()

@@ -84,3 +84,35 @@ def unify_ping_sources(pings: DataFrame, docs: DataFrame) -> DataFrame:
 def unified_device_readings(pings: DataFrame, docs: DataFrame) -> DataFrame:
     """Unified readings in the internal form ``climac, us, x, y``."""
     return unify_ping_sources(pings, docs).select("climac", "us", "x", "y")
+
+
+def _sql(body: str, *frags: str) -> str:
+    return "WITH " + ",".join(frags) + "\n" + body
+
+
+def _positions_sql() -> str:
+    from ..functions.positions import DOCS_XY_SQL, PINGS_XY_SQL
+    return _sql("""
+SELECT _id, 'pings' AS source, x, y FROM pings_xy
+UNION ALL SELECT _id, 'ping_docs' AS source, x, y FROM docs_xy""", PINGS_XY_SQL, DOCS_XY_SQL)
+
+
+def _unify_sql() -> str:
+    from ..functions.positions import DOCS_XY_SQL, PINGS_XY_SQL
+    return _sql("""
+SELECT _id, 'pings' AS source, replace(lower(trim(CLIMAC)), '-', ':') AS climac,
+       make_timestamp(WINDOW_START * 1000000) AS ts, x, y
+FROM pings_xy WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL
+UNION ALL
+SELECT _id, 'ping_docs' AS source, replace(lower(trim(CLIMAC)), '-', ':') AS climac,
+       make_timestamp(CAST(round(WINDOW_START * 1000000) AS BIGINT)) AS ts, x, y
+FROM docs_xy WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL""", PINGS_XY_SQL, DOCS_XY_SQL)
+
+
+# Reference SQL (DuckDB) for decoded readings.
+DECODE_POSITIONS_SQL = _positions_sql()
+UNIFY_PING_SOURCES_SQL = _unify_sql()
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT _id, make_timestamp(WINDOW_START * 1000000) AS ts FROM pings
+UNION ALL
+SELECT _id, make_timestamp(CAST(round(WINDOW_START * 1000000) AS BIGINT)) AS ts FROM ping_docs"""

@@ -139,3 +139,74 @@ def route_popularity(sequences: DataFrame, top: int = 20) -> DataFrame:
     # At most ``top`` rows reach this window.
     w = Window.orderBy(F.col("devices").desc(), F.col("sequence").asc())
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "sequence", "devices")
+
+
+def _route_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    cols, joins = q.wide_select(len(route), False)
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()],
+                     f"SELECT {cols} FROM devices d\n{joins}\nWHERE {q.ordered(len(route))}")
+
+
+def _first_seen_sql(body: str, area_filter: str = "") -> str:
+    from ..functions import sqltext as q
+    return q.compose(q.HITS + [f"""
+first_seen AS (
+  SELECT p.CLIMAC AS climac, h.area_id, min(p.WINDOW_START) AS t
+  FROM ping_hits h JOIN pings_xy p ON p._id = h._id
+  WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL {area_filter}
+  GROUP BY 1, 2
+)"""], body)
+
+
+# Reference SQL (DuckDB) for the route reports, default route 2, 3, 5, 8.
+ROUTE_REPORT_SQL = _route_sql([2, 3, 5, 8])
+
+
+def _funnel_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    parts = []
+    for k in range(1, len(route) + 1):
+        _, joins = q.wide_select(k, False)
+        parts.append(f"SELECT CAST({k} AS INTEGER) AS step, count(*) AS devices FROM devices d\n{joins}\n"
+                     f"WHERE {q.ordered(k)}")
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()], "\nUNION ALL\n".join(parts))
+
+
+def _transit_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    n = len(route)
+    _, joins = q.wide_select(n, False)
+    firsts = ", ".join(f"s{i}.lo AS l{i}" for i in range(1, n + 1))
+    pairs = "\nUNION ALL\n".join(
+        f"SELECT climac, CAST({i} AS INTEGER) AS from_slot, CAST({route[i - 1]} AS BIGINT) AS from_area, "
+        f"CAST({route[i]} AS BIGINT) AS to_area, CAST(l{i + 1} - l{i} AS BIGINT) AS seconds FROM matched"
+        for i in range(1, n))
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()],
+                     f", matched AS (SELECT d.climac, {firsts} FROM devices d\n{joins}\n"
+                     f"WHERE {q.ordered(n)})\n{pairs}")
+
+
+ROUTE_FUNNEL_SQL = _funnel_sql([2, 3, 5, 8])
+TRANSIT_TIMES_SQL = _transit_sql([2, 3, 5, 8])
+TRANSIT_TIME_STATS_SQL = _transit_sql([2, 3, 5, 8]).replace("\nSELECT climac, CAST(1", "\n, tt AS (SELECT climac, CAST(1", 1) + """)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY from_slot ORDER BY seconds) AS rn,
+         count(*) OVER (PARTITION BY from_slot) AS cnt FROM tt
+)
+SELECT from_slot, from_area, to_area, count(*) AS devices, avg(seconds) AS mean_seconds,
+       min(seconds) FILTER (WHERE rn >= 0.5 * cnt) AS median_seconds,
+       min(seconds) FILTER (WHERE rn >= 0.9 * cnt) AS p90_seconds
+FROM ranked GROUP BY 1, 2, 3"""
+OD_MATRIX_SQL = _first_seen_sql("""
+SELECT a.area_id AS origin_id, b.area_id AS destination_id, count(*) AS devices
+FROM first_seen a JOIN first_seen b ON a.climac = b.climac AND a.t < b.t
+GROUP BY 1, 2""")
+FIRST_ENTRY_SEQUENCE_SQL = _first_seen_sql("""
+SELECT climac, list(area_id ORDER BY t, area_id) AS sequence FROM first_seen GROUP BY 1""",
+                                           "AND h.area_id IN (1, 2, 3, 5, 6, 8, 9, 11)")
+ROUTE_POPULARITY_SQL = _first_seen_sql("""
+, seqs AS (SELECT climac, list(area_id ORDER BY t, area_id) AS sequence FROM first_seen GROUP BY 1),
+counts AS (SELECT sequence, count(*) AS devices FROM seqs GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY devices DESC, sequence) AS INTEGER) AS rank, sequence, devices
+FROM counts ORDER BY devices DESC, sequence LIMIT 20""", "AND h.area_id IN (1, 2, 3, 5, 6, 8, 9, 11)")

@@ -1,12 +1,61 @@
 """DuckDB SQL that states independently what some queries return.
 
 Each statement runs over the stored tables registered as views under their
-own names (pings, ping_docs, area, odcase, wifi_main, route_requests).  The
-statements live beside the code they check; this module only gathers them.
+own names (pings, ping_docs, area, odcase, wifi_main, route_requests), with
+the queries' standard parameters.  The statements live beside the code they
+check; this module only gathers them by query name.
 """
 
 from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    return {}
+    from .operators import activity, cases, distributions, dwell, geofence, quality, readings, routes
+    from .sources import tables
+    return {
+        "geofence_join": geofence.GEOFENCE_JOIN_SQL,
+        "geofence_filter": geofence.GEOFENCE_FILTER_SQL,
+        "geofence_tag": geofence.GEOFENCE_TAG_SQL,
+        "dwell_report": dwell.DWELL_REPORT_SQL,
+        "assemble_wide": dwell.ASSEMBLE_WIDE_SQL,
+        "area_seen": dwell.AREA_SEEN_SQL,
+        "area_dwell": dwell.AREA_DWELL_SQL,
+        "distinct_devices": dwell.DISTINCT_DEVICES_SQL,
+        "overall_seen": dwell.OVERALL_SEEN_SQL,
+        "overall_span": dwell.OVERALL_SPAN_SQL,
+        "device_area_dwell": dwell.DEVICE_AREA_DWELL_SQL,
+        "category_distribution": dwell.CATEGORY_DISTRIBUTION_SQL,
+        "route_report": routes.ROUTE_REPORT_SQL,
+        "route_funnel": routes.ROUTE_FUNNEL_SQL,
+        "transit_times": routes.TRANSIT_TIMES_SQL,
+        "transit_time_stats": routes.TRANSIT_TIME_STATS_SQL,
+        "od_matrix": routes.OD_MATRIX_SQL,
+        "first_entry_sequence": routes.FIRST_ENTRY_SEQUENCE_SQL,
+        "route_popularity": routes.ROUTE_POPULARITY_SQL,
+        "ping_counts": activity.PING_COUNTS_SQL,
+        "daily_devices": activity.DAILY_DEVICES_SQL,
+        "device_visits": activity.DEVICE_VISITS_SQL,
+        "top_devices": activity.TOP_DEVICES_SQL,
+        "area_hourly_occupancy": activity.AREA_HOURLY_OCCUPANCY_SQL,
+        "area_arrivals_by_hour": activity.AREA_ARRIVALS_BY_HOUR_SQL,
+        "unzoned_pings": activity.UNZONED_PINGS_SQL,
+        "value_distribution": distributions.VALUE_DISTRIBUTION_SQL,
+        "multi_distribution": distributions.MULTI_DISTRIBUTION_SQL,
+        "dwell_category": distributions.DWELL_CATEGORY_SQL,
+        "origin_window": distributions.ORIGIN_WINDOW_SQL,
+        "first_seen_hours": distributions.FIRST_SEEN_HOURS_SQL,
+        "hourly_arrivals": distributions.HOURLY_ARRIVALS_SQL,
+        "ping_dedup": quality.PING_DEDUP_SQL,
+        "ping_quality_report": quality.PING_QUALITY_REPORT_SQL,
+        "area_validation": quality.AREA_VALIDATION_SQL,
+        "case_summary": cases.CASE_SUMMARY_SQL,
+        "orphan_cases": cases.ORPHAN_CASES_SQL,
+        "results_dedup": cases.RESULTS_DEDUP_SQL,
+        "decode_positions": readings.DECODE_POSITIONS_SQL,
+        "unify_ping_sources": readings.UNIFY_PING_SOURCES_SQL,
+        "epoch_to_timestamp": readings.EPOCH_TO_TIMESTAMP_SQL,
+        "ping_scan": tables.PING_SCAN_SQL,
+        "time_range": tables.TIME_RANGE_SQL,
+        "area_lookup": tables.AREA_LOOKUP_SQL,
+        "results_scan": tables.RESULTS_SCAN_SQL,
+    }

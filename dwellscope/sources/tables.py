@@ -83,3 +83,10 @@ def results_scan(results: DataFrame, case_id: int | None = None) -> DataFrame:
 def valid_device(climac: Column, window_start: Column) -> Column:
     """Readings that belong to a device: CLIMAC and WINDOW_START present."""
     return climac.isNotNull() & window_start.isNotNull()
+
+
+# Reference SQL (DuckDB) for the scans, with their standard parameters.
+PING_SCAN_SQL = "SELECT CLIMAC, WINDOW_START, POSITION FROM pings"
+TIME_RANGE_SQL = "SELECT * FROM pings WHERE WINDOW_START BETWEEN 1773014400 AND 1773100800"
+AREA_LOOKUP_SQL = "SELECT id, cordinate FROM area WHERE id IN (2, 3, 5, 8, 999)"
+RESULTS_SCAN_SQL = "SELECT * FROM wifi_main"
