@@ -65,7 +65,12 @@ def main_block() -> list[Column]:
 def report_from_readings(readings: DataFrame, slots: list[Slot], with_main: bool = True,
                          period_seconds: int = PERIOD_SECONDS) -> DataFrame:
     """The wide report (one row per device) from internal readings."""
-    agg = slot_aggregates(readings, slots, with_main)
+    return project_report(slot_aggregates(readings, slots, with_main), slots, with_main, period_seconds)
+
+
+def project_report(agg: DataFrame, slots: list[Slot], with_main: bool = True,
+                   period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """The report columns from per-device aggregates (see ``slot_aggregates``)."""
     cols: list[Column] = [F.col("climac")]
     if with_main:
         cols += main_block()

@@ -135,7 +135,7 @@ def geofence_filter(pings: DataFrame, areas: DataFrame, area_id: int) -> DataFra
     return df.where(inside).select(*pings.columns)
 
 
-def _inline_join(readings: DataFrame, outlines: list[Slot]) -> DataFrame:
+def inline_join(readings: DataFrame, outlines: list[Slot]) -> DataFrame:
     usable = [s for s in outlines if s.vertices]
     if not usable:
         return readings.withColumn("area_id", F.lit(None).cast("long")).limit(0)
@@ -179,7 +179,7 @@ def geofence_join(readings: DataFrame, areas: DataFrame, key: list[str] | None =
     """
     if method in ("auto", "inline"):
         try:
-            return _inline_join(readings, all_outlines(areas))
+            return inline_join(readings, all_outlines(areas))
         except OutlinesTooLarge:
             if method == "inline":
                 raise

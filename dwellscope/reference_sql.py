@@ -12,7 +12,14 @@ from __future__ import annotations
 def all_sql() -> dict[str, str]:
     from .operators import activity, cases, distributions, dwell, geofence, quality, readings, routes
     from .sources import tables
+    from .streaming import ingest, reports as streams
     return {
+        "ping_ingest": ingest.PING_INGEST_SQL,
+        "ping_ingest_stream": ingest.PING_INGEST_SQL,
+        "stream_dwell_report": dwell.DWELL_REPORT_SQL,
+        "stream_route_matches": routes.ROUTE_REPORT_SQL,
+        "stream_hourly_arrivals": activity.AREA_ARRIVALS_BY_HOUR_SQL,
+        "stream_area_occupancy": streams.STREAM_AREA_OCCUPANCY_SQL,
         "geofence_join": geofence.GEOFENCE_JOIN_SQL,
         "geofence_filter": geofence.GEOFENCE_FILTER_SQL,
         "geofence_tag": geofence.GEOFENCE_TAG_SQL,
