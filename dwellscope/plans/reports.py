@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, approx, cases, distributions, dwell, geofence, quality, readings
-from ..operators import routes
+from ..operators import activity, approx, cases, distributions, dwell, forecast, geofence, movement
+from ..operators import overlap, quality, readings, routes
 from ..sources import tables
 from .folder import TableFolder
 
@@ -294,3 +294,25 @@ def results_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     t = _f(spark, folder)
     return quality.request_validation(t.requests(), t.areas())
+
+
+# Movement and modelling
+
+def area_steady_state(spark: SparkSession, folder: str, zones=ZONE_SET) -> DataFrame:
+    t = _f(spark, folder)
+    return movement.area_steady_state(t.pings(), t.areas(), list(zones))
+
+
+def next_area_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = _f(spark, folder)
+    return movement.next_area_report(t.pings(), t.areas())
+
+
+def area_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.area_overlap(_f(spark, folder).areas())
+
+
+def arrival_forecast(spark: SparkSession, folder: str, cut=datetime(2026, 3, 14), horizon_hours: int = 48) -> DataFrame:
+    t = _f(spark, folder)
+    arrivals = forecast.hourly_first_arrivals(routes.first_seen_per_area(t.pings(), t.areas()))
+    return forecast.arrival_forecast(arrivals, cut, horizon_hours)
