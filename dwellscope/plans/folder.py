@@ -8,7 +8,11 @@ from ..sources import tables
 
 
 class TableFolder:
-    """Readers for the tables kept under one folder, each with its explicit schema."""
+    """Readers for the tables kept under one folder, each with its explicit schema.
+
+    The two reading tables are spread over the session's cores when their
+    scan alone would give fewer tasks (see ``tables.spread``).
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark, self.root, self.fmt = spark, root.rstrip("/"), fmt
@@ -17,10 +21,10 @@ class TableFolder:
         return f"{self.root}/{name}.{self.fmt}"
 
     def pings(self) -> DataFrame:
-        return tables.read_pings(self.spark, self.path("pings"), self.fmt)
+        return tables.spread(tables.read_pings(self.spark, self.path("pings"), self.fmt))
 
     def ping_docs(self) -> DataFrame:
-        return tables.read_ping_docs(self.spark, self.path("ping_docs"), self.fmt)
+        return tables.spread(tables.read_ping_docs(self.spark, self.path("ping_docs"), self.fmt))
 
     def areas(self) -> DataFrame:
         return tables.read_areas(self.spark, self.path("area"), self.fmt)

@@ -20,6 +20,22 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     return spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
 
 
+def spread(df: DataFrame, key: str = "_id", min_tasks: int | None = None) -> DataFrame:
+    """Give a coarse scan at least as many tasks as the session has cores.
+
+    Parquet splits only at row-group boundaries, so a table stored as one
+    large row group is read by one task and every per-row step after it runs
+    on one core.  Then the rows are hash-spread on ``key``.  An input of many
+    files already has more scan tasks than cores, and is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_pings(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Raw readings of the main collector (text positions)."""
     return read_table(spark, path, schemas.PINGS, fmt, options)

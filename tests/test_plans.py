@@ -1,6 +1,9 @@
 """Physical plan shape of the main jobs."""
 
+from dwellscope.operators.dwell import dwell_report
 from dwellscope.plans import reports
+from dwellscope.plans.folder import TableFolder
+from dwellscope.sources.tables import read_pings
 
 
 def _plan(df) -> str:
@@ -8,7 +11,8 @@ def _plan(df) -> str:
 
 
 def test_dwell_report_is_one_shuffle_without_python(spark, data_dir):
-    df = reports.dwell_report(spark, f"{data_dir}/sf0.001")
+    folder = f"{data_dir}/sf0.001"
+    df = dwell_report(read_pings(spark, f"{folder}/pings.parquet"), TableFolder(spark, folder).areas(), [2, 3, 5, 8])
     plan = _plan(df)
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -25,3 +29,8 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     df = reports.overall_span(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "POSITION" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_coarse_scan_is_spread_over_cores(spark, data_dir):
+    df = TableFolder(spark, f"{data_dir}/sf0.001").pings()
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
