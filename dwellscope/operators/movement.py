@@ -112,3 +112,22 @@ def predict_next_area(first_seen: DataFrame, model: DataFrame) -> DataFrame:
 def next_area_report(pings: DataFrame, areas: DataFrame) -> DataFrame:
     fs = first_seen_per_area(pings, areas)
     return predict_next_area(fs, next_area_model(entry_transitions(fs)))
+
+
+def _zone_moves_sql(zones: list[int]) -> str:
+    from ..functions import sqltext as q
+    ids = ", ".join(str(int(z)) for z in sorted(set(zones)))
+    return q.compose(q.HITS, f"""
+, z AS (
+  SELECT p._id, p.CLIMAC, p.WINDOW_START,
+         CAST(coalesce(min(h.area_id) FILTER (WHERE h.area_id IN ({ids})), 0) AS BIGINT) AS zone
+  FROM pings_xy p LEFT JOIN ping_hits h ON h._id = p._id
+  WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+m AS (SELECT lag(zone) OVER (PARTITION BY CLIMAC ORDER BY WINDOW_START, _id) AS src, zone AS dst FROM z)
+SELECT src, dst, count(*) AS n FROM m WHERE src IS NOT NULL GROUP BY 1, 2""")
+
+
+# Reference SQL (DuckDB) for the zone moves over zones 1, 2, 3, 5, 6, 7, 8, 9, 11.
+ZONE_MOVES_SQL = _zone_moves_sql([1, 2, 3, 5, 6, 7, 8, 9, 11])

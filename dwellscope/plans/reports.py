@@ -303,6 +303,11 @@ def area_steady_state(spark: SparkSession, folder: str, zones=ZONE_SET) -> DataF
     return movement.area_steady_state(t.pings(), t.areas(), list(zones))
 
 
+def zone_moves(spark: SparkSession, folder: str, zones=ZONE_SET) -> DataFrame:
+    t = _f(spark, folder)
+    return movement.zone_moves(t.pings(), t.areas(), list(zones))
+
+
 def next_area_model(spark: SparkSession, folder: str) -> DataFrame:
     t = _f(spark, folder)
     return movement.next_area_report(t.pings(), t.areas())

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    from .operators import activity, cases, distributions, dwell, geofence, quality, readings, routes
+    from .operators import activity, cases, distributions, dwell, geofence, movement, quality, readings, routes
     from .sources import tables
     from .streaming import ingest, reports as streams
     return {
+        "zone_moves": movement.ZONE_MOVES_SQL,
         "ping_ingest": ingest.PING_INGEST_SQL,
         "ping_ingest_stream": ingest.PING_INGEST_SQL,
         "stream_dwell_report": dwell.DWELL_REPORT_SQL,
