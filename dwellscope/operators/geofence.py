@@ -67,11 +67,14 @@ def resolve_route(areas: DataFrame, route: list[int], strict: bool = False) -> D
                          "position", "vertices")
 
 
+INLINE_AREA_LIMIT = 2_000
+
+
 def _check_vertex_budget(dec: DataFrame, limit: int) -> None:
-    total = dec.select(F.coalesce(F.sum(F.size(F.coalesce("vertices", F.array()))), F.lit(0))
-                       .alias("n")).first()["n"]
-    if total > limit:
-        raise OutlinesTooLarge(f"{total} vertices exceed the inline limit of {limit}")
+    row = dec.select(F.coalesce(F.sum(F.size(F.coalesce("vertices", F.array()))), F.lit(0)).alias("n"),
+                     F.count("*").alias("areas")).first()
+    if row["n"] > limit or row["areas"] > INLINE_AREA_LIMIT:
+        raise OutlinesTooLarge(f"{row['areas']} areas with {row['n']} vertices exceed the inline limits")
 
 
 def route_slots(areas: DataFrame, route: list[int], strict: bool = False,
