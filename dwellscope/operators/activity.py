@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.positions import usable_xy
-from ..functions.timefns import (US_PER_HOUR, US_PER_SECOND, floor_us, minutes_half_even,
-                                 us_to_date, us_to_ts)
+from ..functions.timefns import (US_PER_DAY, US_PER_HOUR, US_PER_SECOND, floor_us,
+                                 minutes_half_even, us_to_date, us_to_ts)
 from .geofence import all_outlines, geofence_join, inside_columns, route_slots
 from .readings import device_readings, with_us, with_xy
 from ..sources.tables import time_range
@@ -41,15 +41,31 @@ def daily_devices(pings: DataFrame) -> DataFrame:
 def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits: maximal runs of a device's readings at most ``gap_seconds`` apart.
 
-    Readings are first counted per (device, window), so a device's ordered
-    window holds its distinct times, not every repeated row.
+    Readings are first counted per (device, window).  Gaps are then found
+    inside (device, day) chunks; whether a chunk's first reading opens a new
+    visit, and how many visits precede the chunk, come from per-chunk
+    summaries.  So no task orders more than one day of one device, however
+    many readings the device has, and visits may still span days.
     """
-    per = device_readings(pings).groupBy("climac", "us").agg(F.count("*").alias("n"))
-    w = Window.partitionBy("climac").orderBy("us")
+    g = F.lit(gap_seconds * US_PER_SECOND)
+    per = (device_readings(pings).groupBy("climac", "us").agg(F.count("*").alias("n"))
+           .withColumn("chunk", floor_us(F.col("us"), US_PER_DAY)))
+    w = Window.partitionBy("climac", "chunk").orderBy("us")
     gap = F.col("us") - F.lag("us").over(w)
-    starts = per.withColumn("new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * US_PER_SECOND)), 1)
-                            .otherwise(0))
-    visits = starts.withColumn("visit", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per = per.withColumn("first_in_chunk", gap.isNull()).withColumn(
+        "new", F.when(gap.isNotNull() & (gap > g), 1).otherwise(0))
+    ends = per.groupBy("climac", "chunk").agg(F.min("us").alias("c_first"), F.max("us").alias("c_last"),
+                                              F.sum("new").alias("inner_starts"))
+    wc = Window.partitionBy("climac").orderBy("chunk")
+    prev_last = F.lag("c_last").over(wc)
+    ends = ends.withColumn("opens", F.when(prev_last.isNull() | (F.col("c_first") - prev_last > g), 1)
+                           .otherwise(0))
+    ends = ends.withColumn("offset", F.coalesce(F.sum(F.col("inner_starts") + F.col("opens")).over(
+        wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    rows = per.join(ends.select("climac", "chunk", "opens", "offset"), ["climac", "chunk"])
+    start = F.when(F.col("first_in_chunk"), F.col("opens")).otherwise(F.col("new"))
+    visits = rows.withColumn("visit", F.col("offset") + F.sum(start).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
     agg = visits.groupBy("climac", "visit").agg(F.min("us").alias("lo"), F.max("us").alias("hi"),
                                                 F.sum("n").alias("readings"))
     return agg.select("climac", us_to_ts(F.col("lo")).alias("visit_start"),

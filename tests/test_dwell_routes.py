@@ -113,3 +113,13 @@ def test_session_time_zone_does_not_move_values(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_visits_cross_day_boundaries(spark):
+    from dwellscope.operators.activity import device_visits
+    day = 86400
+    rows = [("a", day - 600, *L), ("a", day + 600, *L), ("a", day + 600, *L),  # one visit over midnight
+            ("a", 3 * day + 60, *L),                                               # alone, days later
+            ("b", 2 * day - 3600, *L), ("b", 2 * day + 2400, *L)]                  # 100 min apart
+    got = sorted((r.climac, r.readings, r.minutes) for r in device_visits(pings_df(spark, rows)).collect())
+    assert got == [("a", 1, 0), ("a", 3, 20), ("b", 1, 0), ("b", 1, 0)]
