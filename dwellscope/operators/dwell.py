@@ -235,3 +235,6 @@ FROM labels l LEFT JOIN rep r ON r.area1_category = l.label GROUP BY 1, 2""")
 
 
 CATEGORY_DISTRIBUTION_SQL = _category_sql([2, 3, 5, 8])
+
+# The dwell report for route [2] with lower-case names and name-typed columns.
+CONFORM_COLUMNS_SQL = _dwell_sql([2], True)

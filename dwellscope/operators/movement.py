@@ -105,7 +105,7 @@ def predict_next_area(first_seen: DataFrame, model: DataFrame) -> DataFrame:
     """Per device: the area it entered last so far and the predicted next one."""
     last = first_seen.groupBy("climac").agg(
         F.max(F.struct("first_us", "area_id")).getField("area_id").alias("last_area"))
-    return (last.join(F.broadcast(model), last["last_area"] == model["from_area"], "left")
+    return (last.join(model, last["last_area"] == model["from_area"], "left")
             .select("climac", "last_area", "next_area", "probability"))
 
 

@@ -76,7 +76,7 @@ def request_validation(requests: DataFrame, areas: DataFrame) -> DataFrame:
     status = area_validation(areas).select(F.col("id").alias("area_id"), "status")
     ids = requests.select("request_id", F.explode("area_ids").alias("area_id"))
     per_id = (ids.groupBy("request_id", "area_id").agg(F.count("*").alias("times"))
-              .join(F.broadcast(status), "area_id", "left"))
+              .join(status, "area_id", "left"))
     flags = per_id.groupBy("request_id").agg(
         F.max(F.col("status").isNull()).alias("unknown"),
         F.max(F.col("times") > 1).alias("repeated"),

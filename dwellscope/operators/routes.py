@@ -210,3 +210,26 @@ ROUTE_POPULARITY_SQL = _first_seen_sql("""
 counts AS (SELECT sequence, count(*) AS devices FROM seqs GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY devices DESC, sequence) AS INTEGER) AS rank, sequence, devices
 FROM counts ORDER BY devices DESC, sequence LIMIT 20""", "AND h.area_id IN (1, 2, 3, 5, 6, 8, 9, 11)")
+
+
+def _route_filter_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    n = len(route)
+    _, joins = q.wide_select(n, False)
+    firsts = ", ".join(f"make_timestamp(s{i}.lo * 1000000) AS area{i}_first_seen" for i in range(1, n + 1))
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()],
+                     f"SELECT d.climac, {firsts} FROM devices d\n{joins}\nWHERE {q.ordered(n)}")
+
+
+def _case_stamp_sql(route: list[int], case_id: int | str) -> str:
+    """Route rows with a case id; ``case_id`` is a number or a SQL expression."""
+    from ..functions import sqltext as q
+    cols, joins = q.wide_select(len(route), False)
+    cid = f"CAST({int(case_id)} AS BIGINT)" if isinstance(case_id, int) else f"({case_id})"
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()],
+                     f"SELECT {cols}, {cid} AS case_id FROM devices d\n{joins}\n"
+                     f"WHERE {q.ordered(len(route))}")
+
+
+ROUTE_FILTER_SQL = _route_filter_sql([2, 3, 5, 8])
+CASE_STAMP_SQL = _case_stamp_sql([2, 3, 5, 8], 42)

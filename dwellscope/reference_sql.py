@@ -15,6 +15,9 @@ def all_sql() -> dict[str, str]:
     from .streaming import ingest, reports as streams
     return {
         "zone_moves": movement.ZONE_MOVES_SQL,
+        "route_filter": routes.ROUTE_FILTER_SQL,
+        "case_stamp": routes.CASE_STAMP_SQL,
+        "conform_columns": dwell.CONFORM_COLUMNS_SQL,
         "ping_ingest": ingest.PING_INGEST_SQL,
         "ping_ingest_stream": ingest.PING_INGEST_SQL,
         "stream_dwell_report": dwell.DWELL_REPORT_SQL,
