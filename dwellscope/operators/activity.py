@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.labels import dwell_label, dwell_minutes
 from ..functions.positions import usable_xy
 from ..functions.timefns import (US_PER_DAY, US_PER_HOUR, US_PER_SECOND, floor_us,
                                  minutes_half_even, us_to_date, us_to_ts)
@@ -38,8 +39,8 @@ def daily_devices(pings: DataFrame) -> DataFrame:
         "day", "devices", "readings", F.coalesce("new_devices", F.lit(0)).alias("new_devices"))
 
 
-def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Visits: maximal runs of a device's readings at most ``gap_seconds`` apart.
+def visit_numbers(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``(climac, us, n, visit)``: each distinct reading time of a device with its visit number.
 
     Readings are first counted per (device, window).  Gaps are then found
     inside (device, day) chunks; whether a chunk's first reading opens a new
@@ -48,7 +49,7 @@ def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     many readings the device has, and visits may still span days.
     """
     g = F.lit(gap_seconds * US_PER_SECOND)
-    per = (device_readings(pings).groupBy("climac", "us").agg(F.count("*").alias("n"))
+    per = (readings.groupBy("climac", "us").agg(F.count("*").alias("n"))
            .withColumn("chunk", floor_us(F.col("us"), US_PER_DAY)))
     w = Window.partitionBy("climac", "chunk").orderBy("us")
     gap = F.col("us") - F.lag("us").over(w)
@@ -64,8 +65,13 @@ def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     rows = per.join(ends.select("climac", "chunk", "opens", "offset"), ["climac", "chunk"])
     start = F.when(F.col("first_in_chunk"), F.col("opens")).otherwise(F.col("new"))
-    visits = rows.withColumn("visit", F.col("offset") + F.sum(start).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.select("climac", "us", "n", (F.col("offset") + F.sum(start).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))).alias("visit"))
+
+
+def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits: maximal runs of a device's readings at most ``gap_seconds`` apart."""
+    visits = visit_numbers(device_readings(pings), gap_seconds)
     agg = visits.groupBy("climac", "visit").agg(F.min("us").alias("lo"), F.max("us").alias("hi"),
                                                 F.sum("n").alias("readings"))
     return agg.select("climac", us_to_ts(F.col("lo")).alias("visit_start"),
@@ -74,6 +80,28 @@ def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                       .alias("minutes"))
 
 
+def visit_area_dwell(pings: DataFrame, areas: DataFrame, gap_seconds: int = 1800,
+                     period_seconds: int = 30) -> DataFrame:
+    """Per device visit and area entered during it: first and last seen inside,
+    readings inside, minutes and dwell label.
+
+    Each reading is tied to its visit by an equi-join on (device, window), so
+    a busy device is spread over many keys rather than one.
+    """
+    readings = device_readings(pings, keep_id=True)
+    visits = visit_numbers(readings.select("climac", "us"), gap_seconds)
+    starts = visits.groupBy("climac", "visit").agg(F.min("us").alias("start_us"))
+    hits = geofence_join(readings, areas, key=["_id"])
+    tied = hits.join(visits.select("climac", "us", "visit"), ["climac", "us"])
+    agg = tied.groupBy("climac", "visit", "area_id").agg(
+        F.min("us").alias("lo"), F.max("us").alias("hi"), F.count("*").alias("readings"))
+    total = dwell_minutes(F.col("readings"), period_seconds)
+    return agg.join(starts, ["climac", "visit"]).select(
+        "climac", us_to_ts(F.col("start_us")).alias("visit_start"), "area_id",
+        us_to_ts(F.col("lo")).alias("first_seen"), us_to_ts(F.col("hi")).alias("last_seen"),
+        "readings", total.alias("total"), dwell_label(total).alias("category"))
+
+
 def top_devices(pings: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` devices by readings, ties by device in binary order."""
     counts = device_readings(pings).groupBy("climac").agg(F.count("*").alias("readings"))
@@ -174,3 +202,28 @@ SELECT CAST(make_timestamp(p.WINDOW_START * 1000000) AS DATE) AS day, count(*) A
        count(*) FILTER (WHERE p.x IS NULL OR p.y IS NULL OR isnan(p.x) OR isnan(p.y)) AS unplaced
 FROM pings_xy p LEFT JOIN named n ON n._id = p._id
 WHERE p.WINDOW_START IS NOT NULL GROUP BY 1""")
+
+
+def _visit_area_sql() -> str:
+    from ..functions import sqltext as q
+    tot = "CAST(round_even(count(*) * 30 / 60.0, 0) AS BIGINT)"
+    return q.compose(q.HITS, f"""
+, r AS (SELECT DISTINCT CLIMAC AS climac, WINDOW_START AS t FROM pings
+        WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY climac ORDER BY t) IS NULL
+                      OR t - lag(t) OVER (PARTITION BY climac ORDER BY t) > 1800 THEN 1 ELSE 0 END AS new FROM r),
+v AS (SELECT *, sum(new) OVER (PARTITION BY climac ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM g),
+vs AS (SELECT climac, visit, min(t) AS start FROM v GROUP BY 1, 2)
+SELECT p.CLIMAC AS climac, make_timestamp(vs.start * 1000000) AS visit_start, h.area_id,
+       make_timestamp(min(p.WINDOW_START) * 1000000) AS first_seen,
+       make_timestamp(max(p.WINDOW_START) * 1000000) AS last_seen, count(*) AS readings,
+       {tot} AS total, {q.label(tot)} AS category
+FROM ping_hits h JOIN pings_xy p ON p._id = h._id
+JOIN v ON v.climac = p.CLIMAC AND v.t = p.WINDOW_START
+JOIN vs ON vs.climac = v.climac AND vs.visit = v.visit
+WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL
+GROUP BY p.CLIMAC, vs.start, h.area_id""")
+
+
+# Reference SQL (DuckDB) for dwell per visit and area.
+VISIT_AREA_DWELL_SQL = _visit_area_sql()

@@ -211,6 +211,11 @@ def device_visits(spark: SparkSession, folder: str, gap_seconds: int = 1800) ->
     return activity.device_visits(_f(spark, folder).pings(), gap_seconds)
 
 
+def visit_area_dwell(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    t = _f(spark, folder)
+    return activity.visit_area_dwell(t.pings(), t.areas(), gap_seconds)
+
+
 def top_devices(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     return activity.top_devices(_f(spark, folder).pings(), top)
 
