@@ -75,37 +75,71 @@ def area_steady_state(pings: DataFrame, areas: DataFrame, zones: list[int]) -> D
     return stationary_shares(zone_moves(pings, areas, zones))
 
 
+PART_US = 6 * US_PER_HOUR
+MIN_SUPPORT = 100
+
+
+def part_of_day(us: Column) -> Column:
+    """0-3: night, morning, afternoon, evening (UTC)."""
+    return F.floor(F.pmod(us, F.lit(24 * US_PER_HOUR)) / F.lit(PART_US)).cast("int")
+
+
 def entry_transitions(first_seen: DataFrame) -> DataFrame:
-    """Consecutive pairs of each device's first entries: ``(climac, from_area, to_area, to_us)``.
+    """Consecutive pairs of each device's first entries:
+    ``(climac, from_area, to_area, from_us, to_us)``.
 
     ``first_seen`` has one row per (device, area), so a device contributes at
     most one pair per area it entered.
     """
     w = Window.partitionBy("climac").orderBy("first_us", "area_id")
     return (first_seen.withColumn("from_area", F.lag("area_id").over(w))
+            .withColumn("from_us", F.lag("first_us").over(w))
             .where(F.col("from_area").isNotNull())
-            .select("climac", "from_area", F.col("area_id").alias("to_area"), F.col("first_us").alias("to_us")))
-
+            .select("climac", "from_area", F.col("area_id").alias("to_area"), "from_us",
+                    F.col("first_us").alias("to_us")))
 
-def next_area_model(transitions: DataFrame) -> DataFrame:
-    """For each area, the next area most often entered after it, with its share.
 
-    Ties go to the smaller area id.
-    """
-    counts = transitions.groupBy("from_area", "to_area").agg(F.count("*").alias("n"))
-    w = Window.partitionBy("from_area")
+def _best(counts: DataFrame, keys: list[str]) -> DataFrame:
+    w = Window.partitionBy(*keys)
     ranked = counts.withColumn("support", F.sum("n").over(w)).withColumn(
         "rk", F.row_number().over(w.orderBy(F.col("n").desc(), F.col("to_area"))))
     return ranked.where(F.col("rk") == 1).select(
-        "from_area", F.col("to_area").alias("next_area"), (F.col("n") / F.col("support")).alias("probability"),
+        *keys, F.col("to_area").alias("next_area"), (F.col("n") / F.col("support")).alias("probability"),
         "support")
 
 
+def next_area_model(transitions: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Per (area, part of day of entering it): the next area most often entered.
+
+    Contexts seen fewer than ``min_support`` times use the area's overall
+    choice.  Ties go to the smaller area id.
+    """
+    t = transitions.withColumn("part", part_of_day(F.col("from_us")))
+    by_area = _best(t.groupBy("from_area", "to_area").agg(F.count("*").alias("n")), ["from_area"])
+    by_ctx = _best(t.groupBy("from_area", "part", "to_area").agg(F.count("*").alias("n")), ["from_area", "part"])
+    parts = by_area.select("from_area", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("part"))
+    a, c = by_area.alias("a"), by_ctx.alias("c")
+    use_ctx = F.col("c.support") >= F.lit(min_support)
+    return (parts.join(a, "from_area").join(c, ["from_area", "part"], "left")
+            .select("from_area", "part",
+                    F.when(use_ctx, F.col("c.next_area")).otherwise(F.col("a.next_area")).alias("next_area"),
+                    F.when(use_ctx, F.col("c.probability")).otherwise(F.col("a.probability")).alias("probability"),
+                    F.when(use_ctx, F.col("c.support")).otherwise(F.col("a.support")).alias("support")))
+
+
+def score_transitions(transitions: DataFrame, model: DataFrame) -> DataFrame:
+    """Transitions with the model's prediction for each (``predicted``)."""
+    t = transitions.withColumn("part", part_of_day(F.col("from_us")))
+    return t.join(model.select("from_area", "part", F.col("next_area").alias("predicted")),
+                  ["from_area", "part"], "left")
+
+
 def predict_next_area(first_seen: DataFrame, model: DataFrame) -> DataFrame:
     """Per device: the area it entered last so far and the predicted next one."""
-    last = first_seen.groupBy("climac").agg(
-        F.max(F.struct("first_us", "area_id")).getField("area_id").alias("last_area"))
-    return (last.join(model, last["last_area"] == model["from_area"], "left")
+    last = first_seen.groupBy("climac").agg(F.max(F.struct("first_us", "area_id")).alias("l")).select(
+        "climac", F.col("l.area_id").alias("last_area"), part_of_day(F.col("l.first_us")).alias("part"))
+    m = model.withColumnRenamed("from_area", "last_area")
+    return (last.join(m, ["last_area", "part"], "left")
             .select("climac", "last_area", "next_area", "probability"))
 
 

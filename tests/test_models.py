@@ -71,11 +71,11 @@ def test_next_area_model_beats_most_common_on_held_out_devices(spark, data_dir):
     trans = movement.entry_transitions(routes.first_seen_per_area(t.pings(), t.areas()))
     held = F.pmod(F.xxhash64("climac"), F.lit(4)) == 0
     model = movement.next_area_model(trans.where(~held))
-    test = trans.where(held)
-    scored = test.join(model, "from_area", "left")
-    acc = scored.agg(F.avg((F.col("next_area") == F.col("to_area")).cast("double"))).first()[0]
+    scored = movement.score_transitions(trans.where(held), model)
+    acc = scored.agg(F.avg(F.coalesce((F.col("predicted") == F.col("to_area")), F.lit(False))
+                           .cast("double"))).first()[0]
     common = trans.where(~held).groupBy("to_area").count().orderBy(F.desc("count"), "to_area").first().to_area
-    base = test.agg(F.avg((F.col("to_area") == F.lit(common)).cast("double"))).first()[0]
+    base = trans.where(held).agg(F.avg((F.col("to_area") == F.lit(common)).cast("double"))).first()[0]
     assert acc > base
 
 
