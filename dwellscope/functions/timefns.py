@@ -73,3 +73,13 @@ def to_epoch_seconds(value: datetime | int | float | None, tz: str = "UTC") -> i
         value = value.replace(tzinfo=ZoneInfo(tz) if tz != "UTC" else timezone.utc)
     ts = value.timestamp()
     return int(ts) if ts == int(ts) else ts
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a date-time or ISO text, independent of
+    the session time zone (a plain ``lit`` of a date-time would shift)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

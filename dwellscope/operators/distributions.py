@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import DWELL_LABELS, dwell_label
-from ..functions.timefns import truncate_ntz_to_hour
+from ..functions.timefns import ntz_literal, truncate_ntz_to_hour
 
 _SLOT_COL = re.compile(r"^area(\d+)_(first_seen|last_seen|total|category)$")
 
@@ -68,8 +68,8 @@ def dwell_category(results: DataFrame) -> DataFrame:
 
 def origin_window(results: DataFrame, lo, hi, case_id: int | None = None) -> DataFrame:
     """Stored rows whose origin visit lies inside [lo, hi] (untruncated times)."""
-    df = results.where((F.col("area1_first_seen") >= F.lit(lo).cast("timestamp_ntz"))
-                       & (F.col("area1_last_seen") <= F.lit(hi).cast("timestamp_ntz")))
+    df = results.where((F.col("area1_first_seen") >= ntz_literal(lo))
+                       & (F.col("area1_last_seen") <= ntz_literal(hi)))
     if case_id is not None:
         df = df.where(F.col("case_id") == F.lit(case_id))
     return df
