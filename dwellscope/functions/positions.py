@@ -24,10 +24,20 @@ def _try_double(c: Column) -> Column:
     return F.trim(c).try_cast(T.DoubleType())
 
 
+# The collector's usual text, {'X': '<text>', 'Y': '<text>'} with no quote,
+# backslash or control character inside the values.  For such text a JSON
+# parser returns exactly these two substrings, so they are taken directly;
+# any other text goes through the JSON parser.
+CANONICAL_POSITION = r"^\{'X': '([^'\\\x00-\x1f]*)', 'Y': '([^'\\\x00-\x1f]*)'\}$"
+
+
 def position_struct(position: Column, dtype: T.DataType) -> Column:
     """The position as a ``struct<X: string, Y: string>`` for any stored type."""
     if isinstance(dtype, T.StringType):
-        return F.from_json(position, POSITION_JSON_SCHEMA, JSON_OPTIONS)
+        canonical = F.struct(F.regexp_extract(position, CANONICAL_POSITION, 1).alias("X"),
+                             F.regexp_extract(position, CANONICAL_POSITION, 2).alias("Y"))
+        return F.when(position.rlike(CANONICAL_POSITION), canonical) \
+            .otherwise(F.from_json(position, POSITION_JSON_SCHEMA, JSON_OPTIONS))
     if isinstance(dtype, T.StructType):
         names = set(dtype.fieldNames())
         fx = position.getField("X").cast("string") if "X" in names else F.lit(None).cast("string")

@@ -54,3 +54,23 @@ def test_area_validation_and_route_resolution(spark):
                    5: (3, "ok"), 6: (None, "unreadable")}
     slots = [(r.slot, r.area_id, r.position) for r in resolve_route(areas, [5, 999, 1, 5]).orderBy("slot").collect()]
     assert slots == [(1, 5, 1), (2, 1, 3), (3, 5, 4)]
+
+
+def test_canonical_fast_path_agrees_with_json(spark):
+    from dwellscope.functions.positions import POSITION_JSON_SCHEMA, JSON_OPTIONS
+    texts = ["{'X': '1.5', 'Y': '2'}", "{'X': '', 'Y': '2'}", "{'X': ' 7 ', 'Y': 'nan'}",
+             "{'X': 'a\\\\b', 'Y': '2'}", "{'X': '1', 'Y': '2'} ", "{'X': '1','Y': '2'}",
+             "{'X': 'x\ty', 'Y': '2'}", "{'Y': '2', 'X': '1'}", "{'X': '1', 'Y': '2', 'X': '3'}"]
+    df = spark.createDataFrame([(t,) for t in texts], "POSITION string")
+    x, y = position_xy(F.col("POSITION"), df.schema["POSITION"].dataType)
+    s = F.from_json("POSITION", POSITION_JSON_SCHEMA, JSON_OPTIONS)
+    got = df.select(x.alias("x"), y.alias("y"), s.getField("X").alias("jx"), s.getField("Y").alias("jy")).collect()
+    for r in got:
+        jx = None if r.jx is None else r.jx.strip()
+        jy = None if r.jy is None else r.jy.strip()
+        def num(v):
+            try:
+                return float(v)
+            except (TypeError, ValueError):
+                return None
+        assert _norm(r.x) == _norm(num(jx)) and _norm(r.y) == _norm(num(jy))
