@@ -70,25 +70,33 @@ def resolve_route(areas: DataFrame, route: list[int], strict: bool = False) -> D
 INLINE_AREA_LIMIT = 2_000
 
 
-def _check_vertex_budget(dec: DataFrame, limit: int) -> None:
-    row = dec.select(F.coalesce(F.sum(F.size(F.coalesce("vertices", F.array()))), F.lit(0)).alias("n"),
-                     F.count("*").alias("areas")).first()
-    if row["n"] > limit or row["areas"] > INLINE_AREA_LIMIT:
-        raise OutlinesTooLarge(f"{row['areas']} areas with {row['n']} vertices exceed the inline limits")
+def _collect_outlines(dec: DataFrame, vertex_limit: int, row_limit: int) -> dict[int, tuple | None]:
+    """Outlines by area id, in one bounded collect.
+
+    At most ``row_limit + 1`` rows reach the driver and no vertex list longer
+    than ``vertex_limit``; exceeding either raises ``OutlinesTooLarge``.
+    """
+    n = F.size(F.coalesce("vertices", F.array()))
+    rows = (dec.select("area_id", n.alias("n"),
+                       F.when(n <= vertex_limit, F.col("vertices")).alias("vertices"))
+            .orderBy("area_id").limit(row_limit + 1).collect())
+    total = sum(r.n for r in rows)
+    if len(rows) > row_limit or total > vertex_limit:
+        raise OutlinesTooLarge(f"{len(rows)}+ areas with {total}+ vertices exceed the inline limits")
+    return {r.area_id: (tuple((v.x, v.y) for v in r.vertices) if r.vertices is not None else None)
+            for r in rows}
 
 
 def route_slots(areas: DataFrame, route: list[int], strict: bool = False,
                 vertex_limit: int = INLINE_VERTEX_LIMIT) -> list[Slot]:
     """The route's slots with their outlines, collected for inlining.
 
-    Only the route's own areas are read, and their total vertex count is
-    checked before anything is collected.
+    Only the route's own areas are read, and their size is bounded in the
+    same job that collects them.
     """
     ids = sorted({int(a) for a in route})
-    known = decoded_areas(areas.where(F.col("id").isin(ids)))
-    _check_vertex_budget(known, vertex_limit)
-    outlines = {r.area_id: (tuple((v.x, v.y) for v in r.vertices) if r.vertices is not None else None)
-                for r in known.collect()}
+    outlines = _collect_outlines(decoded_areas(areas.where(F.col("id").isin(ids))), vertex_limit,
+                                 INLINE_AREA_LIMIT)
     missing = [a for a in route if int(a) not in outlines]
     if strict and missing:
         raise ValueError(f"unknown area ids in route: {missing}")
@@ -101,13 +109,9 @@ def route_slots(areas: DataFrame, route: list[int], strict: bool = False,
 
 
 def all_outlines(areas: DataFrame, vertex_limit: int = INLINE_VERTEX_LIMIT) -> list[Slot]:
-    """Every area's outline, collected for inlining after a size check."""
-    dec = decoded_areas(areas)
-    _check_vertex_budget(dec, vertex_limit)
-    rows = dec.orderBy("area_id").collect()
-    return [Slot(i + 1, r.area_id,
-                 tuple((v.x, v.y) for v in r.vertices) if r.vertices is not None else None)
-            for i, r in enumerate(rows)]
+    """Every area's outline, collected for inlining within the size bounds."""
+    outlines = _collect_outlines(decoded_areas(areas), vertex_limit, INLINE_AREA_LIMIT)
+    return [Slot(i + 1, a, v) for i, (a, v) in enumerate(sorted(outlines.items()))]
 
 
 def inside_columns(x: Column, y: Column, slots: list[Slot]) -> dict[int, Column]:
@@ -173,7 +177,7 @@ def _band_join(readings: DataFrame, areas: DataFrame, key: list[str]) -> DataFra
 
 
 def geofence_join(readings: DataFrame, areas: DataFrame, key: list[str] | None = None,
-                  method: str = "auto") -> DataFrame:
+                  method: str = "auto", vertex_limit: int = INLINE_VERTEX_LIMIT) -> DataFrame:
     """Each reading paired with every area containing it (adds ``area_id``).
 
     ``readings`` needs ``x`` and ``y``.  ``method`` is 'inline', 'band' or
@@ -182,7 +186,7 @@ def geofence_join(readings: DataFrame, areas: DataFrame, key: list[str] | None =
     """
     if method in ("auto", "inline"):
         try:
-            return inline_join(readings, all_outlines(areas))
+            return inline_join(readings, all_outlines(areas, vertex_limit))
         except OutlinesTooLarge:
             if method == "inline":
                 raise

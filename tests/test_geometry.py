@@ -80,3 +80,15 @@ def test_overlapping_areas_each_count(spark):
     hits = geofence_join(with_xy(pings).select("_id", "x", "y"), areas, key=["_id"])
     got = sorted((r._id[-1], r.area_id) for r in hits.collect())
     assert got == [("0", 1), ("0", 2), ("1", 1)]
+
+
+def test_auto_falls_back_to_band_join_past_the_limit(spark, data_dir):
+    import pytest as _pytest
+    from dwellscope.operators.geofence import OutlinesTooLarge, all_outlines
+    t = TableFolder(spark, f"{data_dir}/sf0.001")
+    with _pytest.raises(OutlinesTooLarge):
+        all_outlines(t.areas(), vertex_limit=10)
+    r = with_xy(t.pings()).select("_id", "x", "y")
+    auto = geofence_join(r, t.areas(), key=["_id"], vertex_limit=10)
+    inline = geofence_join(r, t.areas(), key=["_id"], method="inline")
+    assert sorted(auto.select("_id", "area_id").collect()) == sorted(inline.select("_id", "area_id").collect())
