@@ -134,7 +134,7 @@ def _long_form(report: DataFrame, slots: list[Slot], cols: dict[str, str]) -> Da
     """Unpivot per-slot columns of a wide report to rows, dropping never-seen slots."""
     if not slots:
         return report.select("climac", F.lit(None).cast("int").alias("slot"),
-                             *[F.lit(None).alias(k) for k in cols]).limit(0)
+                             *[F.lit(None).alias(k) for k in cols]).where(F.lit(False))
     structs = [F.struct(F.lit(s.slot).cast("int").alias("slot"),
                         *[F.col(tmpl.format(i=s.slot, a=s.area_id)).alias(k) for k, tmpl in cols.items()])
                for s in slots]

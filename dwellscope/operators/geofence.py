@@ -136,7 +136,7 @@ def geofence_filter(pings: DataFrame, areas: DataFrame, area_id: int) -> DataFra
     """The readings inside one area, with their stored columns."""
     slots = route_slots(areas, [area_id])
     if not slots or not slots[0].vertices:
-        return pings.limit(0)
+        return pings.where(F.lit(False))
     df = with_xy(pings)
     inside = inside_columns(F.col("x"), F.col("y"), slots)[area_id]
     return df.where(inside).select(*pings.columns)
@@ -145,7 +145,7 @@ def geofence_filter(pings: DataFrame, areas: DataFrame, area_id: int) -> DataFra
 def inline_join(readings: DataFrame, outlines: list[Slot]) -> DataFrame:
     usable = [s for s in outlines if s.vertices]
     if not usable:
-        return readings.withColumn("area_id", F.lit(None).cast("long")).limit(0)
+        return readings.withColumn("area_id", F.lit(None).cast("long")).where(F.lit(False))
     flags = inside_columns(F.col("x"), F.col("y"), usable)
     hits = F.filter(F.array(*[F.when(flags[s.area_id], F.lit(s.area_id)) for s in usable]),
                     lambda a: a.isNotNull())
@@ -156,7 +156,7 @@ def _band_join(readings: DataFrame, areas: DataFrame, key: list[str]) -> DataFra
     edges = outline_edges(decoded_areas(areas))
     bounds = edges.agg(F.min("lo").alias("y0"), F.max("hi").alias("y1"), F.count("*").alias("n")).first()
     if bounds["n"] == 0:
-        return readings.withColumn("area_id", F.lit(None).cast("long")).limit(0)
+        return readings.withColumn("area_id", F.lit(None).cast("long")).where(F.lit(False))
     y0, h = bounds["y0"], max((bounds["y1"] - bounds["y0"]) / STRIPES, 1e-9)
 
     def stripe(c: Column) -> Column:

@@ -68,7 +68,7 @@ def transit_times(pings: DataFrame, areas: DataFrame, route: list[int], lo=None,
     if len(slots) < 2:
         return agg.select("climac", F.lit(1).alias("from_slot"), F.lit(1).cast("long").alias("from_area"),
                           F.lit(1).cast("long").alias("to_area"),
-                          F.lit(1).cast("long").alias("seconds")).limit(0)
+                          F.lit(1).cast("long").alias("seconds")).where(F.lit(False))
     pairs = F.array(*[F.struct(F.lit(a.slot).cast("int").alias("from_slot"),
                                F.lit(a.area_id).cast("long").alias("from_area"),
                                F.lit(b.area_id).cast("long").alias("to_area"),
