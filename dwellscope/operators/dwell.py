@@ -21,13 +21,16 @@ from .readings import device_readings, unified_device_readings
 PERIOD_SECONDS = 30
 
 
-def slot_aggregates(readings: DataFrame, slots: list[Slot], with_main: bool = True) -> DataFrame:
-    """Per device: ``main_min, main_max`` and ``a{id}_min, a{id}_max, a{id}_n`` per area.
+def slot_aggregates(readings: DataFrame, slots: list[Slot], with_main: bool = True,
+                    keys: tuple[str, ...] = ("climac",)) -> DataFrame:
+    """Per device (or per ``keys``): ``main_min, main_max`` and
+    ``a{id}_min, a{id}_max, a{id}_n`` per area.
 
-    ``readings`` has ``climac, us, x, y``.  Repeated areas share one flag.
+    ``readings`` has the keys, ``us``, ``x`` and ``y``.  Repeated areas share one flag.
     """
+    keys = list(keys)
     flags = inside_columns(F.col("x"), F.col("y"), slots)
-    tagged = readings.select("climac", "us", *[f.alias(f"in_{a}") for a, f in flags.items()])
+    tagged = readings.select(*keys, "us", *[f.alias(f"in_{a}") for a, f in flags.items()])
     aggs: list[Column] = []
     if with_main:
         aggs += [F.min("us").alias("main_min"), F.max("us").alias("main_max")]
@@ -37,8 +40,8 @@ def slot_aggregates(readings: DataFrame, slots: list[Slot], with_main: bool = Tr
                  F.max(F.when(flag, F.col("us"))).alias(f"a{a}_max"),
                  F.count_if(flag).alias(f"a{a}_n")]
     if not aggs:
-        return tagged.select("climac").distinct()
-    return tagged.groupBy("climac").agg(*aggs)
+        return tagged.select(*keys).distinct()
+    return tagged.groupBy(*keys).agg(*aggs)
 
 
 def slot_block(slot: int, area_id: int, period_seconds: int = PERIOD_SECONDS) -> list[Column]:
@@ -69,9 +72,9 @@ def report_from_readings(readings: DataFrame, slots: list[Slot], with_main: bool
 
 
 def project_report(agg: DataFrame, slots: list[Slot], with_main: bool = True,
-                   period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+                   period_seconds: int = PERIOD_SECONDS, lead: list[Column] | None = None) -> DataFrame:
     """The report columns from per-device aggregates (see ``slot_aggregates``)."""
-    cols: list[Column] = [F.col("climac")]
+    cols: list[Column] = lead or [F.col("climac")]
     if with_main:
         cols += main_block()
     for s in slots:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefns import US_PER_SECOND
-from .dwell import PERIOD_SECONDS, report_from_readings, slot_aggregates
+from .dwell import PERIOD_SECONDS, project_report, report_from_readings, slot_aggregates
 from .geofence import Slot, geofence_join, route_slots
 from .readings import device_readings
 
@@ -38,6 +38,26 @@ def route_report(pings: DataFrame, areas: DataFrame, route: list[int], lo=None,
     return report.where(ordered_condition([F.col(f"area{s.slot}_first_seen") for s in slots]))
 
 
+def route_report_by_visit(pings: DataFrame, areas: DataFrame, route: list[int], gap_seconds: int = 1800,
+                          period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """Route matching inside each visit: one row per (device, visit) whose
+    first-seen times in the route's slots strictly increase within that visit.
+
+    Readings are tied to visits by an equi-join on (device, window); the slot
+    measures are then the dwell aggregates keyed by (device, visit).
+    """
+    from ..functions.timefns import us_to_ts
+    from .activity import visit_numbers
+    slots = route_slots(areas, route)
+    readings = device_readings(pings)
+    visits = visit_numbers(readings.select("climac", "us"), gap_seconds).select("climac", "us", "visit")
+    tied = readings.join(visits, ["climac", "us"])
+    agg = slot_aggregates(tied, slots, with_main=True, keys=("climac", "visit"))
+    report = project_report(agg, slots, False, period_seconds,
+                            lead=[F.col("climac"), us_to_ts(F.col("main_min")).alias("visit_start")])
+    return report.where(ordered_condition([F.col(f"area{s.slot}_first_seen") for s in slots]))
+
+
 def route_filter(report: DataFrame, n_slots: int) -> DataFrame:
     """Rows of a dwell report whose first-seen times strictly increase across slots."""
     firsts = [f"area{i}_first_seen" for i in range(1, n_slots + 1)]
@@ -233,3 +253,33 @@ def _case_stamp_sql(route: list[int], case_id: int | str) -> str:
 
 ROUTE_FILTER_SQL = _route_filter_sql([2, 3, 5, 8])
 CASE_STAMP_SQL = _case_stamp_sql([2, 3, 5, 8], 42)
+
+
+def _route_by_visit_sql(route: list[int]) -> str:
+    from ..functions import sqltext as q
+    n = len(route)
+    cols, _ = q.wide_select(n, False)
+    cols = cols.replace("d.climac", "d.climac, make_timestamp(d.lo * 1000000) AS visit_start", 1)
+    joins = "\n".join(f"LEFT JOIN dv s{i} ON s{i}.climac = d.climac AND s{i}.visit = d.visit AND s{i}.slot = {i}"
+                      for i in range(1, n + 1))
+    return q.compose(q.HITS + [q.slot_cte(route)], f"""
+, r AS (SELECT DISTINCT CLIMAC AS climac, WINDOW_START AS t FROM pings
+        WHERE CLIMAC IS NOT NULL AND WINDOW_START IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY climac ORDER BY t) IS NULL
+                      OR t - lag(t) OVER (PARTITION BY climac ORDER BY t) > 1800 THEN 1 ELSE 0 END AS new FROM r),
+v AS (SELECT climac, t, sum(new) OVER (PARTITION BY climac ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM g),
+d AS (SELECT climac, visit, min(t) AS lo FROM v GROUP BY 1, 2),
+dv AS (
+  SELECT p.CLIMAC AS climac, v.visit, s.slot, min(p.WINDOW_START) AS lo, max(p.WINDOW_START) AS hi, count(*) AS n
+  FROM ping_hits h JOIN pings_xy p ON p._id = h._id JOIN route_slots s ON s.area_id = h.area_id
+  JOIN v ON v.climac = p.CLIMAC AND v.t = p.WINDOW_START
+  WHERE p.CLIMAC IS NOT NULL AND p.WINDOW_START IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT {cols} FROM d d
+{joins}
+WHERE {q.ordered(n)}""")
+
+
+# Reference SQL (DuckDB) for route matching per visit, default route 2, 3, 5, 8.
+ROUTE_REPORT_BY_VISIT_SQL = _route_by_visit_sql([2, 3, 5, 8])

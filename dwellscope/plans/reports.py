@@ -163,6 +163,11 @@ def route_report(spark: SparkSession, folder: str, route=DEFAULT_ROUTE, lo=None,
     return routes.route_report(t.pings(), t.areas(), list(route), lo, hi)
 
 
+def route_report_by_visit(spark: SparkSession, folder: str, route=DEFAULT_ROUTE, gap_seconds: int = 1800) -> DataFrame:
+    t = _f(spark, folder)
+    return routes.route_report_by_visit(t.pings(), t.areas(), list(route), gap_seconds)
+
+
 def route_filter(spark: SparkSession, folder: str, route=DEFAULT_ROUTE) -> DataFrame:
     report = dwell_report(spark, folder, route)
     return routes.route_filter(report, len(distributions.slot_numbers(report)))

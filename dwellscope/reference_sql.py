@@ -16,6 +16,7 @@ def all_sql() -> dict[str, str]:
     return {
         "zone_moves": movement.ZONE_MOVES_SQL,
         "visit_area_dwell": activity.VISIT_AREA_DWELL_SQL,
+        "route_report_by_visit": routes.ROUTE_REPORT_BY_VISIT_SQL,
         "route_filter": routes.ROUTE_FILTER_SQL,
         "case_stamp": routes.CASE_STAMP_SQL,
         "conform_columns": dwell.CONFORM_COLUMNS_SQL,
