@@ -193,7 +193,7 @@ def _funnel_sql(route: list[int]) -> str:
     return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()], "\nUNION ALL\n".join(parts))
 
 
-def _transit_sql(route: list[int]) -> str:
+def _transit_sql(route: list[int], stats: bool = False) -> str:
     from ..functions import sqltext as q
     n = len(route)
     _, joins = q.wide_select(n, False)
@@ -202,22 +202,24 @@ def _transit_sql(route: list[int]) -> str:
         f"SELECT climac, CAST({i} AS INTEGER) AS from_slot, CAST({route[i - 1]} AS BIGINT) AS from_area, "
         f"CAST({route[i]} AS BIGINT) AS to_area, CAST(l{i + 1} - l{i} AS BIGINT) AS seconds FROM matched"
         for i in range(1, n))
-    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()],
-                     f", matched AS (SELECT d.climac, {firsts} FROM devices d\n{joins}\n"
-                     f"WHERE {q.ordered(n)})\n{pairs}")
-
-
-ROUTE_FUNNEL_SQL = _funnel_sql([2, 3, 5, 8])
-TRANSIT_TIMES_SQL = _transit_sql([2, 3, 5, 8])
-TRANSIT_TIME_STATS_SQL = _transit_sql([2, 3, 5, 8]).replace("\nSELECT climac, CAST(1", "\n, tt AS (SELECT climac, CAST(1", 1) + """)
-, ranked AS (
+    body = (f", matched AS (SELECT d.climac, {firsts} FROM devices d\n{joins}\n"
+            f"WHERE {q.ordered(n)})\n")
+    if not stats:
+        return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()], body + pairs)
+    return q.compose(q.HITS + [q.slot_cte(route), q.device_slot_cte()], body + f""", tt AS ({pairs}),
+ranked AS (
   SELECT *, row_number() OVER (PARTITION BY from_slot ORDER BY seconds) AS rn,
          count(*) OVER (PARTITION BY from_slot) AS cnt FROM tt
 )
 SELECT from_slot, from_area, to_area, count(*) AS devices, avg(seconds) AS mean_seconds,
        min(seconds) FILTER (WHERE rn >= 0.5 * cnt) AS median_seconds,
        min(seconds) FILTER (WHERE rn >= 0.9 * cnt) AS p90_seconds
-FROM ranked GROUP BY 1, 2, 3"""
+FROM ranked GROUP BY 1, 2, 3""")
+
+
+ROUTE_FUNNEL_SQL = _funnel_sql([2, 3, 5, 8])
+TRANSIT_TIMES_SQL = _transit_sql([2, 3, 5, 8])
+TRANSIT_TIME_STATS_SQL = _transit_sql([2, 3, 5, 8], stats=True)
 OD_MATRIX_SQL = _first_seen_sql("""
 SELECT a.area_id AS origin_id, b.area_id AS destination_id, count(*) AS devices
 FROM first_seen a JOIN first_seen b ON a.climac = b.climac AND a.t < b.t
