@@ -30,8 +30,13 @@ def spread(df: DataFrame, key: str = "_id", min_tasks: int | None = None) -> Dat
     """
     if df.isStreaming:
         return df
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if tasks >= target:
         return df
     return df.repartition(target, key)
 
