@@ -27,7 +27,7 @@ from .sinks import replace_by_key
 def _run(agg: DataFrame, out_path: str, checkpoint: str, key: list[str],
          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     w = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, _id: replace_by_key(df, out_path, key) if not df.isEmpty() else None))
+         .foreachBatch(lambda df, _id: replace_by_key(df, out_path, key)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
 

@@ -35,19 +35,25 @@ def replace_by_key(updates: DataFrame, path: str, key: list[str], buckets: int =
     """Replace (or add) the rows of ``updates`` by key in a bucketed table.
 
     Only the buckets that hold updated keys are read and rewritten.  The
-    merged rows are checkpointed first, so the write never reads the files it
-    replaces.
+    updates are kept for the few actions below (a lost executor recomputes
+    them from the same input); the merged rows are checkpointed so the write
+    never reads the files it replaces.
     """
     spark = updates.sparkSession
-    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-    if not path_exists(spark, path):
-        upd.write.partitionBy("_bucket").parquet(path)
-        return
-    touched = [r._bucket for r in upd.select("_bucket").distinct().collect()]  # at most `buckets`
-    old = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
-    keep = old.join(upd, _key_match(old, upd, key), "left_anti")
-    merged = keep.unionByName(upd).checkpoint(eager=True)
-    _write_partitions(merged, path, "_bucket")
+    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
+    try:
+        if upd.isEmpty():
+            return
+        if not path_exists(spark, path):
+            upd.write.partitionBy("_bucket").parquet(path)
+            return
+        touched = [r._bucket for r in upd.select("_bucket").distinct().collect()]  # at most `buckets`
+        old = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+        keep = old.join(upd, _key_match(old, upd, key), "left_anti")
+        merged = keep.unionByName(upd).checkpoint(eager=True)
+        _write_partitions(merged, path, "_bucket")
+    finally:
+        upd.unpersist()
 
 
 def merge_min_by_key(rows: DataFrame, path: str, key: list[str], pick: str, part: str) -> None:
