@@ -1,11 +1,12 @@
 """Geofencing: which readings lie inside which areas.
 
-Areas are a small dimension table; readings are the fact table.  Outlines of
-a bounded size are collected once (their vertex count is checked first) and
-unrolled into literal expressions, so tagging is a single code-generated
-projection with no shuffle.  Beyond the bound, ``geofence_join`` switches to
-a band join: edges are cut into horizontal stripes, each reading meets only
-the edges of its own stripe, and crossings are counted per reading and area.
+Areas are a small dimension table; readings are the fact table.  Outlines are
+collected once, in a job that bounds both the number of areas and the number
+of vertices reaching the driver, and become literal expressions (see
+``functions.geometry.contains_expr``), so tagging is a single projection with
+no shuffle.  Beyond the bound, ``geofence_join`` switches to a band join:
+edges are cut into horizontal stripes, each reading meets only the edges of
+its own stripe, and crossings are counted per reading and area.
 """
 
 from __future__ import annotations
