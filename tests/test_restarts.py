@@ -64,3 +64,23 @@ def test_day_merge_is_idempotent_and_order_free(spark, data_dir):
     daily = daily_area_aggregates(t.pings(), t.areas())
     assert table.merge_day(days[0], daily.where(F.col("day") == F.lit(days[0]))) is False
     assert _rows(table.report()) == _rows(want)
+
+
+def test_stream_ingest_ignores_arrival_order(spark, data_dir):
+    t = TableFolder(spark, f"{data_dir}/odd")
+    feeds = {}
+    for name, df, schema in (("pings", t.pings(), schemas.PINGS), ("docs", t.ping_docs(), schemas.PING_DOCS)):
+        path = new_work_dir(spark, f"feed-{name}")
+        ids = sorted(r._id for r in df.select("_id").collect())
+        cuts = [ids[len(ids) // 3], ids[2 * len(ids) // 3]]
+        # Newest rows first: the later-stored copies of repeats arrive before the earlier ones.
+        for part in (df.where(F.col("_id") >= cuts[1]),
+                     df.where((F.col("_id") >= cuts[0]) & (F.col("_id") < cuts[1])),
+                     df.where(F.col("_id") < cuts[0])):
+            part.write.mode("append").parquet(path)
+        feeds[name] = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    clean, quarantine, ckpt = (new_work_dir(spark, k) for k in ("clean", "quarantine", "ckpt"))
+    ingest.start_ingest(feeds["pings"], feeds["docs"], clean, quarantine, ckpt).awaitTermination()
+    batch = ingest.ping_ingest(t.pings(), t.ping_docs(), new_work_dir(spark, "clean"),
+                               new_work_dir(spark, "quarantine"))
+    assert _rows(ingest.read_clean(spark, clean)) == _rows(batch)
