@@ -74,3 +74,20 @@ def test_canonical_fast_path_agrees_with_json(spark):
             except (TypeError, ValueError):
                 return None
         assert _norm(r.x) == _norm(num(jx)) and _norm(r.y) == _norm(num(jy))
+
+
+def test_spellings_unify_across_collectors(spark):
+    from dwellscope import schemas
+    from dwellscope.operators.dwell import dwell_report_all_sources
+    from dwellscope.operators.readings import unify_ping_sources
+    # Made-up device addresses for the test.
+    pings = spark.createDataFrame([("p1", "AA:bb:0C:dd:ee:01", 1704067200, "{'X': '5', 'Y': '5'}"),
+                                   ("p2", "aa:bb:0c:dd:ee:01", 1704067230, "{'X': '5', 'Y': '5'}")],
+                                  schemas.PINGS)
+    docs = spark.createDataFrame([("d1", " AA-BB-0C-DD-EE-01 ", 1704067290.25, ("5", "5"))], schemas.PING_DOCS)
+    unified = unify_ping_sources(pings, docs)
+    assert {r.climac for r in unified.collect()} == {"aa:bb:0c:dd:ee:01"}
+    areas = areas_df(spark, {1: square(0, 0, 10, 10)})
+    rep = dwell_report_all_sources(pings, docs, areas, [1]).collect()
+    assert len(rep) == 1 and rep[0].area1_total == 2 and rep[0].main_total == 2
+    assert str(rep[0].main_last_seen) == "2024-01-01 00:01:30.250000"
