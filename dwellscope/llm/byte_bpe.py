@@ -17,15 +17,15 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 #: Split pattern of the 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that a worker remembers of each kind before it starts anew; a bound on memory only.
-REMEMBERED = 1 << 19
+#: Words and pairs of entries that a worker remembers before it starts anew; a bound on memory only.
+WORDS, PAIRS = 1 << 18, 1 << 17
 
 #: Finds a space beside other white space.
 WIDER_SPACE = re.compile(r" \s|\s ").search
@@ -44,8 +44,8 @@ class ByteBpe:
         self.trie = ahocorasick.Automaton()
         for token in ranks:
             self.trie.add_word(token.decode("latin-1"), True)
-        self.fits = lru_cache(REMEMBERED)(self._fits)
-        self.entry = lru_cache(REMEMBERED)(self._entry)
+        self.fits = lru_cache(PAIRS)(self._fits)
+        self.entry = lru_cache(PAIRS)(self._entry)
         self.words: dict[str, bytes] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
@@ -114,7 +114,7 @@ class ByteBpe:
             if ids is None:
                 ids = self._encode_all(" " + word)
                 if len(word) <= 64:
-                    if len(known) >= REMEMBERED:
+                    if len(known) >= WORDS:
                         known.clear()
                     known[word] = ids
             out.append(ids)
@@ -136,51 +136,48 @@ def _vocabulary(content: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(parse_ranks(content), pattern)
 
 
-class BpeColumns:
-    """Column expressions that encode and decode with the vocabulary in a rank file.
+def _bpe_udf(spark, ranks_path: str, pattern: str, returned: str, work):
+    """A column function that hands each batch and the vocabulary to ``work``.
 
-    The file (under a megabyte) is read where the job is planned and travels to the tasks as a
+    The rank file (under a megabyte) is read where the job is planned and travels to the tasks as a
     broadcast value, so executors need no copy of it.
     """
+    with open(ranks_path, "rb") as f:
+        shared = spark.sparkContext.broadcast(f.read())
 
-    def __init__(self, spark, ranks_path: str, pattern: str = SPLIT_PATTERN):
-        with open(ranks_path, "rb") as f:
-            shared = spark.sparkContext.broadcast(f.read())
+    def run(values: pd.Series):
+        return work(_vocabulary(shared.value, pattern), values)
 
-        @pandas_udf("binary")
-        def encoded(texts: pd.Series) -> pd.Series:
-            encode = _vocabulary(shared.value, pattern).encode
-            return pd.Series([encode(t or "") for t in texts], dtype=object)
-
-        @pandas_udf("binary")
-        def decoded(ids: pd.Series) -> pd.Series:
-            decode = _vocabulary(shared.value, pattern).decode
-            return pd.Series([decode(i or b"") for i in ids], dtype=object)
-
-        # Marked so that an encoding used by several columns is worked out once.
-        self._encoded, self._decoded = encoded.asNondeterministic(), decoded
-
-    def encode(self, text: Column | str) -> Column:
-        """Packed ids (little-endian unsigned 32-bit) of a text; none for null or empty text."""
-        return self._encoded(text)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes of packed ids."""
-        return self._decoded(ids)
+    kind = pd.DataFrame if returned.startswith("struct") else pd.Series
+    run.__annotations__ = {"values": pd.Series, "return": kind}
+    # Marked so that a result used by several columns is worked out once.
+    return pandas_udf(run, returned).asNondeterministic()
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids",
-                     count: str = "n_tokens", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with the packed token ids of each whole text and their number.
+                     count: str = "n_tokens", decoded: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and has no ids.  Every other column is kept; columns already named
-    ``ids`` or ``count`` are replaced.
+    ``count`` is the number of ids.  With ``decoded``, a column of that name holds the bytes that the ids
+    decode to, for checking.  A null text counts as empty and has no ids.  Every other column is kept;
+    columns already named like the new ones are replaced.
     """
-    out = docs.withColumn(ids, BpeColumns(docs.sparkSession, ranks_path, pattern).encode(text))
-    return out.withColumn(count, (F.length(ids) / 4).cast("long"))
+    def work(bpe: ByteBpe, texts: pd.Series) -> pd.DataFrame:
+        rows = [bpe.encode(t or "") for t in texts]
+        out = {"ids": rows} | ({"decoded": [bpe.decode(r) for r in rows]} if decoded else {})
+        return pd.DataFrame(out, dtype=object)
+
+    udf = _bpe_udf(docs.sparkSession, ranks_path, pattern, f"struct<ids: binary{', decoded: binary' * bool(decoded)}>", work)
+    out = docs.withColumn("_bpe", udf(text)).withColumn(ids, F.col("_bpe.ids"))
+    if decoded:
+        out = out.withColumn(decoded, F.col("_bpe.decoded"))
+    return out.withColumn(count, (F.length("_bpe.ids") / 4).cast("long")).drop("_bpe")
+
 
+def decode_documents(encoded: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded",
+                     pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encoded`` with the UTF-8 bytes of its packed token ids in column ``decoded``; null counts as no ids."""
+    def work(bpe: ByteBpe, rows: pd.Series) -> pd.Series:
+        return pd.Series([bpe.decode(r or b"") for r in rows], dtype=object)
 
-def decode_documents(encoded: DataFrame, ranks_path: str, ids: str = "token_ids",
-                     decoded: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``encoded`` with the UTF-8 bytes of its packed token ids in column ``decoded``."""
-    return encoded.withColumn(decoded, BpeColumns(encoded.sparkSession, ranks_path, pattern).decode(ids))
+    return encoded.withColumn(decoded, _bpe_udf(encoded.sparkSession, ranks_path, pattern, "binary", work)(ids))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_bpe import decode_documents, encode_documents
+from .byte_bpe import encode_documents
 from .labelled import hash_fold
 from .license_texts import LICENSES
 from .licenses import license_notices
@@ -83,7 +83,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    return decode_documents(encoded, path).select(
+    encoded = encode_documents(table(spark, folder, "documents").select("doc_id", "text"), path, decoded="decoded")
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
