@@ -77,14 +77,14 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
 
     @pandas_udf("array<long>")
     def keys(v: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(v), dtype=object)
+        out = [None] * len(v)
         sizes = v.map(len).to_numpy()
         for size in set(sizes.tolist()):
             at = np.flatnonzero(sizes == size)
             centre, turned = codes.get(size) or learn_codes([[1.0] * size], rotations)[size]
             for i, k in zip(at, table_keys(np.stack(v.iloc[at]), centre, turned, bits)):
-                out.iat[i] = k
-        return out
+                out[i] = k.tolist()
+        return pd.Series(out, dtype=object)
 
     @pandas_udf("binary")
     def packed(v: pd.Series) -> pd.Series:
