@@ -32,7 +32,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .positions import usable_xy
+from .positions import DECIMAL, usable_xy, whole_json
 
 VERTEX_JSON_SCHEMA = "array<struct<lat:string,lng:string>>"
 VERTEX_TYPE = "array<struct<x:double,y:double>>"
@@ -47,10 +47,13 @@ def decode_vertices(cordinate: Column) -> Column:
     an empty list, and text that is not a list of objects with numeric
     ``lat`` and ``lng`` gives NULL.
     """
-    raw = F.from_json(cordinate, VERTEX_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    verts = F.transform(raw, lambda v: F.struct(
-        F.trim(v.getField("lat")).try_cast("double").alias("x"),
-        F.trim(v.getField("lng")).try_cast("double").alias("y")))
+    raw = whole_json(cordinate, VERTEX_JSON_SCHEMA, {"mode": "PERMISSIVE"})
+
+    def number(c: Column) -> Column:
+        return F.when(c.rlike(DECIMAL), F.trim(c).try_cast("double"))
+
+    verts = F.transform(raw, lambda v: F.struct(number(v.getField("lat")).alias("x"),
+                                                number(v.getField("lng")).alias("y")))
     broken = F.exists(verts, lambda v: v.isNull() | v.getField("x").isNull()
                       | v.getField("y").isNull())
     return F.when(cordinate.isNull() | raw.isNull() | broken, F.lit(None).cast(VERTEX_TYPE)) \
@@ -88,7 +91,7 @@ def _edge_crossing(x: Column, y: Column, x1: float, y1: float, x2: float, y2: fl
 # Outlines with more crossing edges than this are not unrolled: their edges go
 # into a striped index and only the stripe of the point is scanned.
 UNROLL_EDGE_LIMIT = 48
-INDEX_STRIPES = 64
+EDGES_PER_STRIPE = 4
 EDGE_INDEX_TYPE = "array<array<struct<x1:double,y1:double,x2:double,y2:double>>>"
 
 
@@ -105,7 +108,7 @@ def _stripe_index(edges: list[tuple[float, float, float, float]], y0: float, h:
 
 
 def _indexed_crossings(x: Column, y: Column, edges, y0: float, y1: float) -> Column:
-    stripes = INDEX_STRIPES
+    stripes = len(edges) // EDGES_PER_STRIPE
     h = (y1 - y0) / stripes
     index = _stripe_index(edges, y0, h, stripes)
     text = json.dumps([[{"x1": e[0], "y1": e[1], "x2": e[2], "y2": e[3]} for e in row]
@@ -138,9 +141,11 @@ def contains_expr(x: Column, y: Column, vertices: list[Vertex] | None) -> Column
         return F.lit(False)
     ys = [v[1] for v in vertices]
     xs = [v[0] for v in vertices]
-    # Every counted edge needs min(y) < y <= max(y) and x <= max(x): a guard
-    # that skips the edge tests for points clear of the outline.
-    guard = (y > F.lit(min(ys))) & (y <= F.lit(max(ys))) & (x <= F.lit(max(xs)))
+    # Every counted edge needs min(y) < y <= max(y) and x <= max(x), and a point to
+    # the left of all edges crosses an even number of them: a guard that skips the
+    # edge tests for points clear of the outline.  The margin is for rounding.
+    left = min(xs) - 1e-9 * (1 + max(map(abs, xs)))
+    guard = (y > F.lit(min(ys))) & (y <= F.lit(max(ys))) & (x <= F.lit(max(xs))) & (x >= F.lit(left))
     if len(edges) <= UNROLL_EDGE_LIMIT:
         crossings = balanced_sum([F.when(_edge_crossing(x, y, *e), F.lit(1)).otherwise(F.lit(0))
                                   for e in edges])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POSITION_JSON_SCHEMA = "X string, Y string"
+DECIMAL = r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN]) *\z"
 JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 
@@ -24,11 +25,29 @@ def _try_double(c: Column) -> Column:
     return F.trim(c).try_cast(T.DoubleType())
 
 
-# The collector's usual text, {'X': '<text>', 'Y': '<text>'} with no quote,
-# backslash or control character inside the values.  For such text a JSON
-# parser returns exactly these two substrings, so they are taken directly;
+# The collector's usual text, {'X': '<digits>', 'Y': '<digits>'}.  For such text
+# a JSON parser returns exactly these two substrings, so they are taken directly;
 # any other text goes through the JSON parser.
-CANONICAL_POSITION = r"^\{'X': '([^'\\\x00-\x1f]*)', 'Y': '([^'\\\x00-\x1f]*)'\}$"
+CANONICAL_POSITION = r"^\{'X': '(-?[0-9.]+)', 'Y': '(-?[0-9.]+)'\}$"
+
+
+def _decimal(c: Column) -> Column:
+    """The text if it is a decimal number or nan."""
+    return F.when(c.rlike(DECIMAL), c)
+
+
+def whole_json(text: Column, kind: str, options: dict[str, str]) -> Column:
+    """``text`` parsed as a value of type ``kind``; NULL unless all of it is one such JSON value.
+
+    It is parsed as one field of a larger object whose last field has to be there,
+    so that anything after the value makes the text unreadable.
+    """
+    s = F.from_json(F.concat(F.lit('{"value": '), text, F.lit(', "end": 1}')), f"value {kind}, end int", options)
+    return F.when(s.getField("end") == 1, s.getField("value"))
+
+
+def _decimals(s: Column) -> Column:
+    return F.struct(_decimal(s.getField("X")).alias("X"), _decimal(s.getField("Y")).alias("Y"))
 
 
 def position_struct(position: Column, dtype: T.DataType) -> Column:
@@ -37,16 +56,16 @@ def position_struct(position: Column, dtype: T.DataType) -> Column:
         canonical = F.struct(F.regexp_extract(position, CANONICAL_POSITION, 1).alias("X"),
                              F.regexp_extract(position, CANONICAL_POSITION, 2).alias("Y"))
         return F.when(position.rlike(CANONICAL_POSITION), canonical) \
-            .otherwise(F.from_json(position, POSITION_JSON_SCHEMA, JSON_OPTIONS))
+            .otherwise(_decimals(whole_json(position, f"struct<{POSITION_JSON_SCHEMA}>", JSON_OPTIONS)))
     if isinstance(dtype, T.StructType):
         names = set(dtype.fieldNames())
         fx = position.getField("X").cast("string") if "X" in names else F.lit(None).cast("string")
         fy = position.getField("Y").cast("string") if "Y" in names else F.lit(None).cast("string")
-        return F.when(position.isNotNull(), F.struct(fx.alias("X"), fy.alias("Y")))
+        return F.when(position.isNotNull(), F.struct(_decimal(fx).alias("X"), _decimal(fy).alias("Y")))
     if isinstance(dtype, T.MapType):
         return F.when(position.isNotNull(), F.struct(
-            F.try_element_at(position, F.lit("X")).cast("string").alias("X"),
-            F.try_element_at(position, F.lit("Y")).cast("string").alias("Y")))
+            _decimal(F.try_element_at(position, F.lit("X")).cast("string")).alias("X"),
+            _decimal(F.try_element_at(position, F.lit("Y")).cast("string")).alias("Y")))
     raise TypeError(f"unsupported POSITION type {dtype.simpleString()}")
 
 

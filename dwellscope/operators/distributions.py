@@ -67,9 +67,10 @@ def dwell_category(results: DataFrame) -> DataFrame:
 
 
 def origin_window(results: DataFrame, lo, hi, case_id: int | None = None) -> DataFrame:
-    """Stored rows whose origin visit lies inside [lo, hi] (untruncated times)."""
-    df = results.where((F.col("area1_first_seen") >= ntz_literal(lo))
-                       & (F.col("area1_last_seen") <= ntz_literal(hi)))
+    """Stored rows whose origin visit lies inside [lo, hi] (untruncated times); all rows unless both are given."""
+    df = results
+    if lo is not None and hi is not None:
+        df = df.where((F.col("area1_first_seen") >= ntz_literal(lo)) & (F.col("area1_last_seen") <= ntz_literal(hi)))
     if case_id is not None:
         df = df.where(F.col("case_id") == F.lit(case_id))
     return df

@@ -1,12 +1,12 @@
 """Geofencing: which readings lie inside which areas.
 
-Areas are a small dimension table; readings are the fact table.  Outlines are
-collected once, in a job that bounds both the number of areas and the number
-of vertices reaching the driver, and become literal expressions (see
-``functions.geometry.contains_expr``), so tagging is a single projection with
-no shuffle.  Beyond the bound, ``geofence_join`` switches to a band join:
-edges are cut into horizontal stripes, each reading meets only the edges of
-its own stripe, and crossings are counted per reading and area.
+Areas are a small dimension table that people draw; readings are the fact
+table.  The outlines a query asks for are collected once and become constants
+(see ``functions.geometry.contains_expr``), however many vertices they have, so
+tagging is a single projection with no shuffle.  ``geofence_join`` can also be
+asked for a band join, which keeps outlines off the driver: edges are cut into
+horizontal stripes, each reading meets only the edges of its own stripe, and
+crossings are counted per reading and area.
 """
 
 from __future__ import annotations
@@ -21,17 +21,9 @@ from ..functions.geometry import (Vertex, contains_expr, decode_vertices, edge_c
 from ..functions.positions import usable_xy
 from .readings import with_xy
 
-# Largest total number of vertices unrolled into one projection.  Above it the
-# band join is used, whose edge table is broadcast only below BROADCAST_EDGES.
-INLINE_VERTEX_LIMIT = 4_000
-BROADCAST_EDGES = 2_000_000
 STRIPES = 512
 
 
-class OutlinesTooLarge(ValueError):
-    """The requested outlines exceed what may be collected to the driver."""
-
-
 @dataclass(frozen=True)
 class Slot:
     """One route slot: its 1-based number, area id and outline (None = contains nothing)."""
@@ -68,36 +60,16 @@ def resolve_route(areas: DataFrame, route: list[int], strict: bool = False) -> D
                          "position", "vertices")
 
 
-INLINE_AREA_LIMIT = 2_000
-
-
-def _collect_outlines(dec: DataFrame, vertex_limit: int, row_limit: int) -> dict[int, tuple | None]:
-    """Outlines by area id, in one bounded collect.
-
-    At most ``row_limit + 1`` rows reach the driver and no vertex list longer
-    than ``vertex_limit``; exceeding either raises ``OutlinesTooLarge``.
-    """
-    n = F.size(F.coalesce("vertices", F.array()))
-    rows = (dec.select("area_id", n.alias("n"),
-                       F.when(n <= vertex_limit, F.col("vertices")).alias("vertices"))
-            .orderBy("area_id").limit(row_limit + 1).collect())
-    total = sum(r.n for r in rows)
-    if len(rows) > row_limit or total > vertex_limit:
-        raise OutlinesTooLarge(f"{len(rows)}+ areas with {total}+ vertices exceed the inline limits")
+def _collect_outlines(dec: DataFrame) -> dict[int, tuple | None]:
+    """Outlines by area id."""
     return {r.area_id: (tuple((v.x, v.y) for v in r.vertices) if r.vertices is not None else None)
-            for r in rows}
+            for r in dec.select("area_id", "vertices").orderBy("area_id").collect()}
 
 
-def route_slots(areas: DataFrame, route: list[int], strict: bool = False,
-                vertex_limit: int = INLINE_VERTEX_LIMIT) -> list[Slot]:
-    """The route's slots with their outlines, collected for inlining.
-
-    Only the route's own areas are read, and their size is bounded in the
-    same job that collects them.
-    """
+def route_slots(areas: DataFrame, route: list[int], strict: bool = False) -> list[Slot]:
+    """The route's slots with their outlines; only the route's own areas are read."""
     ids = sorted({int(a) for a in route})
-    outlines = _collect_outlines(decoded_areas(areas.where(F.col("id").isin(ids))), vertex_limit,
-                                 INLINE_AREA_LIMIT)
+    outlines = _collect_outlines(decoded_areas(areas.where(F.col("id").isin(ids))))
     missing = [a for a in route if int(a) not in outlines]
     if strict and missing:
         raise ValueError(f"unknown area ids in route: {missing}")
@@ -109,9 +81,9 @@ def route_slots(areas: DataFrame, route: list[int], strict: bool = False,
     return slots
 
 
-def all_outlines(areas: DataFrame, vertex_limit: int = INLINE_VERTEX_LIMIT) -> list[Slot]:
-    """Every area's outline, collected for inlining within the size bounds."""
-    outlines = _collect_outlines(decoded_areas(areas), vertex_limit, INLINE_AREA_LIMIT)
+def all_outlines(areas: DataFrame) -> list[Slot]:
+    """Every area's outline."""
+    outlines = _collect_outlines(decoded_areas(areas))
     return [Slot(i + 1, a, v) for i, (a, v) in enumerate(sorted(outlines.items()))]
 
 
@@ -155,8 +127,8 @@ def inline_join(readings: DataFrame, outlines: list[Slot]) -> DataFrame:
 
 def _band_join(readings: DataFrame, areas: DataFrame, key: list[str]) -> DataFrame:
     edges = outline_edges(decoded_areas(areas))
-    bounds = edges.agg(F.min("lo").alias("y0"), F.max("hi").alias("y1"), F.count("*").alias("n")).first()
-    if bounds["n"] == 0:
+    bounds = edges.agg(F.min("lo").alias("y0"), F.max("hi").alias("y1")).first()
+    if bounds["y0"] is None:
         return readings.withColumn("area_id", F.lit(None).cast("long")).where(F.lit(False))
     y0, h = bounds["y0"], max((bounds["y1"] - bounds["y0"]) / STRIPES, 1e-9)
 
@@ -164,10 +136,8 @@ def _band_join(readings: DataFrame, areas: DataFrame, key: list[str]) -> DataFra
         return F.floor((c - F.lit(y0)) / F.lit(h)).cast("long")
 
     striped = edges.withColumn("stripe", F.explode(F.sequence(stripe(F.col("lo")), stripe(F.col("hi")))))
-    n_striped = striped.count()
-    side = F.broadcast(striped) if n_striped <= BROADCAST_EDGES else striped
     pts = readings.where(usable_xy(F.col("x"), F.col("y"))).withColumn("stripe", stripe(F.col("y")))
-    hit = pts.join(side, "stripe").where(edge_crossing_cols(
+    hit = pts.join(striped, "stripe").where(edge_crossing_cols(
         F.col("x"), F.col("y"), F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"),
         F.col("lo"), F.col("hi"), F.col("mx")))
     rest = [c for c in readings.columns if c not in key]
@@ -178,19 +148,14 @@ def _band_join(readings: DataFrame, areas: DataFrame, key: list[str]) -> DataFra
 
 
 def geofence_join(readings: DataFrame, areas: DataFrame, key: list[str] | None = None,
-                  method: str = "auto", vertex_limit: int = INLINE_VERTEX_LIMIT) -> DataFrame:
+                  method: str = "inline") -> DataFrame:
     """Each reading paired with every area containing it (adds ``area_id``).
 
-    ``readings`` needs ``x`` and ``y``.  ``method`` is 'inline', 'band' or
-    'auto' (inline while the outlines fit the vertex limit).  The band join
-    needs ``key``, columns that identify a reading.
+    ``readings`` needs ``x`` and ``y``.  ``method`` is 'inline' or
+    'band'.  The band join needs ``key``, columns that identify a reading.
     """
-    if method in ("auto", "inline"):
-        try:
-            return inline_join(readings, all_outlines(areas, vertex_limit))
-        except OutlinesTooLarge:
-            if method == "inline":
-                raise
+    if method == "inline":
+        return inline_join(readings, all_outlines(areas))
     if not key:
         raise ValueError("the band join needs key columns that identify a reading")
     return _band_join(readings, areas, key)

@@ -62,6 +62,10 @@ def candidate_pairs(boxes: DataFrame, grid: int = GRID) -> DataFrame:
 def _measure(pdf: pd.DataFrame) -> pd.DataFrame:
     rows = {r.side: [(v["x"], v["y"]) for v in r.vertices] for r in pdf.itertuples()}
     s = shared_surface(rows["a"], rows["b"])
+    # Outlines that only touch share no surface, up to rounding at their size.
+    widest = max(abs(c) for side in rows.values() for v in side for c in v)
+    if s <= 1e-9 * widest * widest:
+        s = 0.0
     return pd.DataFrame({"area_a": [pdf.area_a.iloc[0]], "area_b": [pdf.area_b.iloc[0]], "overlap_m2": [s]})
 
 

@@ -13,7 +13,7 @@ from .readings import with_xy
 ISSUES = ["null device", "empty device", "placeholder device", "capital letters", "null time",
           "no position", "unreadable position", "nan position", "repeat"]
 
-TABLE_NAME_PATTERN = r"^[A-Za-z0-9_]+$"
+TABLE_NAME_PATTERN = r"^[A-Za-z0-9_]+\z"
 
 # Request problems, in report order.
 REQUEST_PROBLEMS = ["empty route", "unknown area", "repeated area", "unusable area", "one bound",

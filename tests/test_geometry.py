@@ -82,13 +82,35 @@ def test_overlapping_areas_each_count(spark):
     assert got == [("0", 1), ("0", 2), ("1", 1)]
 
 
-def test_auto_falls_back_to_band_join_past_the_limit(spark, data_dir):
-    import pytest as _pytest
-    from dwellscope.operators.geofence import OutlinesTooLarge, all_outlines
-    t = TableFolder(spark, f"{data_dir}/sf0.001")
-    with _pytest.raises(OutlinesTooLarge):
-        all_outlines(t.areas(), vertex_limit=10)
-    r = with_xy(t.pings()).select("_id", "x", "y")
-    auto = geofence_join(r, t.areas(), key=["_id"], vertex_limit=10)
-    inline = geofence_join(r, t.areas(), key=["_id"], method="inline")
-    assert sorted(auto.select("_id", "area_id").collect()) == sorted(inline.select("_id", "area_id").collect())
+def test_outlines_of_any_size_match_a_plain_loop(spark):
+    """Routes over outlines of 24,000 vertices in all work like any other."""
+    import math
+    from dwellscope.operators.dwell import dwell_report
+
+    def star(cx, n):
+        return [(cx + (20 + 10 * math.cos(17 * a)) * math.cos(a), 50 + (20 + 10 * math.cos(17 * a)) * math.sin(a))
+                for a in (2 * math.pi * i / n for i in range(n))]
+
+    def inside(x, y, ring):
+        hits = 0
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+            if min(y1, y2) < y <= max(y1, y2) and x <= max(x1, x2):
+                hits += x1 == x2 or x <= (y - y1) * (x2 - x1) / (y2 - y1) + x1
+        return hits % 2 == 1
+
+    rings = {1: star(40, 12_000), 2: star(60, 12_000)}
+    points = [(x + 0.37, y + 0.21) for x in range(0, 100, 7) for y in range(10, 90, 7)]
+    pings = pings_df(spark, [(f"d{i}", 0, x, y) for i, (x, y) in enumerate(points)])
+    rows = {r.climac: r for r in dwell_report(pings, areas_df(spark, rings), [1, 2]).collect()}
+    for i, (x, y) in enumerate(points):
+        got = [rows[f"d{i}"][f"area{s}_first_seen"] is not None for s in (1, 2)]
+        assert got == [inside(x, y, rings[1]), inside(x, y, rings[2])]
+
+
+def test_only_whole_lists_of_vertices_are_outlines(spark):
+    """The texts are made up for the test."""
+    texts = ['[{"lat": 1, "lng": 2}]', '{"lat": 1, "lng": 2}', '[{"lat": 1, "lng": 2}] junk', '[{"lat": "5d", "lng": 2}]']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, cordinate string")
+    from dwellscope.functions.geometry import decode_vertices
+    got = [r.v for r in df.orderBy("id").select(decode_vertices(F.col("cordinate")).alias("v")).collect()]
+    assert got[0] == [(1.0, 2.0)] and got[1:] == [None, None, None]

@@ -91,3 +91,15 @@ def test_spellings_unify_across_collectors(spark):
     rep = dwell_report_all_sources(pings, docs, areas, [1]).collect()
     assert len(rep) == 1 and rep[0].area1_total == 2 and rep[0].main_total == 2
     assert str(rep[0].main_last_seen) == "2024-01-01 00:01:30.250000"
+
+
+def test_only_whole_decimal_positions_are_read(spark):
+    """The texts are made up for the test."""
+    texts = ["{'X': '1', 'Y': '2'} junk", "{'X': '5d', 'Y': '0x1p3'}", "{'X': ' 1e1 ', 'Y': 'nan'}", "{'X': 1.5, 'Y': -2}"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, p string")
+    from pyspark.sql import types as T
+
+    from dwellscope.functions.positions import position_xy
+    x, y = position_xy(df.p, T.StringType())
+    got = [(r.x, r.y) for r in df.orderBy("id").select(x.alias("x"), y.alias("y")).collect()]
+    assert got[:2] == [(None, None)] * 2 and got[2][0] == 10 and got[2][1] != got[2][1] and got[3] == (1.5, -2)
