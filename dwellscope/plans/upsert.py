@@ -44,7 +44,7 @@ class DwellTable:
     def log(self) -> DataFrame:
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.parquet(self.log_path)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def merged_days(self) -> set[date]:
         return {r.day for r in self.log().select("day").collect()}

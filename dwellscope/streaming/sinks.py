@@ -48,7 +48,7 @@ def replace_by_key(updates: DataFrame, path: str, key: list[str], buckets: int =
             upd.write.partitionBy("_bucket").parquet(path)
             return
         touched = [r._bucket for r in upd.select("_bucket").distinct().collect()]  # at most `buckets`
-        old = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+        old = spark.read.schema(upd.schema).parquet(path).where(F.col("_bucket").isin(touched))
         keep = old.join(upd, _key_match(old, upd, key), "left_anti")
         merged = keep.unionByName(upd).checkpoint(eager=True)
         _write_partitions(merged, path, "_bucket")
@@ -63,7 +63,7 @@ def merge_min_by_key(rows: DataFrame, path: str, key: list[str], pick: str, part
     spark = rows.sparkSession
     if path_exists(spark, path):
         touched = [r[0] for r in rows.select(part).distinct().collect()]
-        both = spark.read.parquet(path).where(F.col(part).isin(touched)).unionByName(rows)
+        both = spark.read.schema(rows.schema).parquet(path).where(F.col(part).isin(touched)).unionByName(rows)
     else:
         both = rows
     others = [c for c in rows.columns if c not in key and c != pick]

@@ -84,3 +84,21 @@ def test_stream_ingest_ignores_arrival_order(spark, data_dir):
     batch = ingest.ping_ingest(t.pings(), t.ping_docs(), new_work_dir(spark, "clean"),
                                new_work_dir(spark, "quarantine"))
     assert _rows(ingest.read_clean(spark, clean)) == _rows(batch)
+
+
+def test_writes_that_stopped_before_their_first_file_can_be_rerun(spark):
+    """A stop after a table's folder was made and before any file leaves it empty."""
+    import os
+    import tempfile
+
+    from dwellscope.plans.upsert import DwellTable
+    from dwellscope.streaming.sinks import merge_min_by_key, replace_by_key
+    root = tempfile.mkdtemp(prefix="stopped-", dir="/tmp")
+    for name in ("keyed", "least", "merge_log"):
+        os.mkdir(f"{root}/{name}")
+    rows = spark.createDataFrame([(1, 5, 0), (2, 6, 0)], "k long, v long, day int")
+    replace_by_key(rows, f"{root}/keyed", ["k"])
+    merge_min_by_key(rows, f"{root}/least", ["k"], "v", "day")
+    for name in ("keyed", "least"):
+        assert sorted((r.k, r.v) for r in spark.read.parquet(f"{root}/{name}").collect()) == [(1, 5), (2, 6)]
+    assert DwellTable(spark, root).merged_days() == set()
