@@ -24,80 +24,124 @@ from pyspark.sql.functions import pandas_udf
 #: Split pattern of the 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words and pairs of entries that a worker remembers before it starts anew; a bound on memory only.
-WORDS, PAIRS = 1 << 18, 1 << 17
+#: Words, pairs of entries and merge histories that a worker remembers; a bound on memory only.
+WORDS, PAIRS, HISTORIES = 1 << 18, 1 << 18, 1 << 15
+
+#: The rank of what never merges.
+NEVER = float("inf")
 
 #: Finds a space beside other white space.
 WIDER_SPACE = re.compile(r" \s|\s ").search
 
 
 class ByteBpe:
-    """One vocabulary: ``encode`` gives the ids of a text, ``decode`` the bytes of ids."""
+    """One vocabulary: ``encode`` gives the ids of a text, ``decode`` the bytes of ids.
+
+    Inside, bytes are written as Latin-1 text: one character each, which is what the automaton works on.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
         self.entries = {i: token for token, i in ranks.items()}
-        self.packed = {token: i.to_bytes(4, "little") for token, i in ranks.items()}
+        self.ranks = {token.decode("latin-1"): i for token, i in ranks.items()}
+        self.packed = {token: i.to_bytes(4, "little") for token, i in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         self.widest = max(map(len, ranks))
-        # Latin-1 gives each byte one character, which is what the automaton works on.
         self.trie = ahocorasick.Automaton()
-        for token in ranks:
-            self.trie.add_word(token.decode("latin-1"), True)
-        self.fits = lru_cache(PAIRS)(self._fits)
-        self.entry = lru_cache(PAIRS)(self._entry)
+        for token in self.ranks:
+            self.trie.add_word(token, True)
+        self.history = lru_cache(HISTORIES)(self._history)
+        self.pairs: dict[tuple[str, str], str] = {}
         self.words: dict[str, bytes] = {}
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """``piece`` merged step by step, lowest rank first; only for short pieces."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
+    def _history(self, token: str) -> list[tuple[float, str, str]]:
+        """How merging by rank builds ``token``: (rank of the next merge, first part, last part) at each step.
+
+        Empty if merging stops before the parts are one.
+        """
+        parts, steps = list(token), []
         while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == len(self.ranks):
-                break
-            i = ranks.index(best)
+            ranks = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            least = min(ranks)
+            if least == NEVER:
+                return []
+            steps.append((least, parts[0], parts[-1]))
+            i = ranks.index(least)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return [*steps, (NEVER, token, token)]
 
-    def _fits(self, left: bytes, right: bytes) -> bool:
-        return self.merged(left + right) == [left, right]
+    def fits(self, left: str, right: str) -> bool:
+        """Whether merging ``left + right`` ends in these two entries.
 
-    def _entry(self, start: str) -> bytes:
-        """The longest entry that ``start`` begins with and that merging can end in; empty if none."""
-        token = start.encode("latin-1")
-        while token and not (token in self.ranks and self.merged(token) == [token]):
+        Both are built side by side in the order of their merges.  They stay apart unless, at some
+        step, the parts that touch would merge before anything else does.
+        """
+        before, after, i, j = self.history(left), self.history(right), 0, 0
+        while True:
+            (one, _, last), (two, first, _) = before[i], after[j]
+            across = self.ranks.get(last + first, NEVER)
+            if across < one and across <= two:
+                return False
+            if one == two == NEVER:
+                return True
+            if one <= two:
+                i += 1
+            else:
+                j += 1
+
+    def next_entry(self, left: str, start: str) -> str:
+        """The longest entry that ``start`` begins with and that can follow ``left``; empty if none."""
+        token = start
+        while token and not (token in self.ranks and self.history(token) and (not left or self.fits(left, token))):
             token = token[:-1]
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        self.pairs[left, start] = token
         return token
 
-    def shorter(self, token: bytes) -> bytes:
-        return self.entry(token[:-1].decode("latin-1"))
-
-    def tokens(self, piece: bytes) -> list[bytes]:
+    def tokens(self, piece: str) -> list[str]:
         """The entries that merging ``piece`` by rank ends in."""
         if piece in self.ranks:
             return [piece]
-        text, out, dead, at = piece.decode("latin-1"), [], set(), 0
-        longest, entry, fits, widest = self.trie.longest_prefix, self.entry, self.fits, self.widest
-        ahead, left = text[:widest], b""
-        token = entry(ahead[:longest(ahead)])
-        while at < len(piece):
-            while token and (left and not fits(left, token) or at + len(token) in dead):
-                token = self.shorter(token)
+        longest, known, next_entry, widest = self.trie.longest_prefix, self.pairs.get, self.next_entry, self.widest
+        out, dead, at, left, size = [], set(), 0, "", len(piece)
+        while at < size:
+            ahead = piece[at:at + widest]
+            start = ahead[:longest(ahead)]
+            token = known((left, start))
+            if token is None:
+                token = next_entry(left, start)
+            while dead and token and at + len(token) in dead:
+                token = next_entry(left, token[:-1])
             if token:
                 out.append(token)
                 at, left = at + len(token), token
-                ahead = text[at:at + widest]
-                token = entry(ahead[:longest(ahead)])
             else:  # nothing fits here: what stands to the left has to be shorter
                 dead.add(at)
-                token = out.pop()
-                at, left = at - len(token), out[-1] if out else b""
+                at -= len(out.pop())
+                left = out[-1] if out else ""
         return out
 
-    def _encode_all(self, text: str) -> bytes:
-        pieces = (text,) if text[1:].isalpha() and text[0] == " " else self.split(text)
-        return b"".join([self.packed[t] for piece in pieces for t in self.tokens(piece.encode())])
+    def _piece(self, piece: str) -> bytes:
+        """The ids of one match of the split pattern."""
+        return b"".join(map(self.packed.__getitem__, self.tokens(piece.encode().decode("latin-1"))))
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a space and ``word``, remembered unless it is long."""
+        ids = self.words.get(word)
+        if ids is None:
+            if word.isalpha():
+                ids = self._piece(" " + word)
+            else:
+                ids = self._pieces(" " + word)
+            if len(word) <= 64:
+                if len(self.words) >= WORDS:
+                    self.words.clear()
+                self.words[word] = ids
+        return ids
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join([self._word(p[1:]) if p[0] == " " and p[1:].isalpha() else self._piece(p)
+                         for p in self.split(text)])
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers.
@@ -106,19 +150,10 @@ class ByteBpe:
         are all of this kind is cut there, so that the ids of a word are remembered with its space.
         """
         if not text or text[0] == " " or text[-1] == " " or WIDER_SPACE(text):
-            return self._encode_all(text)
+            return self._pieces(text)
         first, *words = text.split(" ")
-        known, out = self.words, [self._encode_all(first)]
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._encode_all(" " + word)
-                if len(word) <= 64:
-                    if len(known) >= WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        known, word_ids = self.words.get, self._word
+        return b"".join([self._pieces(first), *[known(w) or word_ids(w) for w in words]])
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
