@@ -76,7 +76,6 @@ def area_steady_state(pings: DataFrame, areas: DataFrame, zones: list[int]) -> D
 
 
 PART_US = 6 * US_PER_HOUR
-MIN_SUPPORT = 100
 
 
 def part_of_day(us: Column) -> Column:
@@ -108,18 +107,18 @@ def _best(counts: DataFrame, keys: list[str]) -> DataFrame:
         "support")
 
 
-def next_area_model(transitions: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+def next_area_model(transitions: DataFrame) -> DataFrame:
     """Per (area, part of day of entering it): the next area most often entered.
 
-    Contexts seen fewer than ``min_support`` times use the area's overall
-    choice.  Ties go to the smaller area id.
+    Parts of the day in which nobody moved on from an area use the area's
+    overall choice.  Ties go to the smaller area id.
     """
     t = transitions.withColumn("part", part_of_day(F.col("from_us")))
     by_area = _best(t.groupBy("from_area", "to_area").agg(F.count("*").alias("n")), ["from_area"])
     by_ctx = _best(t.groupBy("from_area", "part", "to_area").agg(F.count("*").alias("n")), ["from_area", "part"])
     parts = by_area.select("from_area", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("part"))
     a, c = by_area.alias("a"), by_ctx.alias("c")
-    use_ctx = F.col("c.support") >= F.lit(min_support)
+    use_ctx = F.col("c.support").isNotNull()
     return (parts.join(a, "from_area").join(c, ["from_area", "part"], "left")
             .select("from_area", "part",
                     F.when(use_ctx, F.col("c.next_area")).otherwise(F.col("a.next_area")).alias("next_area"),

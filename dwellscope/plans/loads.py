@@ -14,12 +14,19 @@ from .folder import TableFolder
 
 
 def ping_ingest(spark: SparkSession, folder: str, clean_path: str | None = None,
-                quarantine_path: str | None = None) -> DataFrame:
-    """Clean readings of both collectors, with rejects quarantined and repeats dropped."""
+                quarantine_path: str | None = None, load_id: int | None = None) -> DataFrame:
+    """Clean readings of both collectors, with rejects quarantined and repeats dropped.
+
+    A load into a named quarantine table needs a ``load_id`` of its own, under which its rejects are kept.
+    """
+    if load_id is None:
+        if quarantine_path:
+            raise ValueError("a load into an existing quarantine table needs a load_id")
+        load_id = 0  # the only load of a fresh table
     t = TableFolder(spark, folder)
     clean = clean_path or new_work_dir(spark, "clean")
     quarantine = quarantine_path or new_work_dir(spark, "quarantine")
-    return ingest.ping_ingest(t.pings(), t.ping_docs(), clean, quarantine)
+    return ingest.ping_ingest(t.pings(), t.ping_docs(), clean, quarantine, load_id)
 
 
 def dwell_merge_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -62,8 +62,11 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
 
 
 def ping_ingest(pings: DataFrame, docs: DataFrame, clean_path: str, quarantine_path: str,
-                load_id: int = 0) -> DataFrame:
-    """Batch load of both collectors; returns the clean table."""
+                load_id: int) -> DataFrame:
+    """Batch load of both collectors; returns the clean table.
+
+    A rerun of a load passes the same ``load_id`` and replaces its rejects; a new load needs a new one.
+    """
     load_batch(tagged(pings, docs), clean_path, quarantine_path, load_id)
     return read_clean(pings.sparkSession, clean_path)
 

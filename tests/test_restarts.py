@@ -46,11 +46,15 @@ def test_replayed_batch_changes_nothing(spark):
 def test_ingest_rerun_neither_loses_nor_doubles(spark, data_dir):
     t = TableFolder(spark, f"{data_dir}/odd")
     clean, quarantine = new_work_dir(spark, "clean"), new_work_dir(spark, "quarantine")
-    first = _rows(ingest.ping_ingest(t.pings(), t.ping_docs(), clean, quarantine))
-    again = _rows(ingest.ping_ingest(t.pings(), t.ping_docs(), clean, quarantine))
+    first = _rows(ingest.ping_ingest(t.pings(), t.ping_docs(), clean, quarantine, load_id=1))
+    again = _rows(ingest.ping_ingest(t.pings(), t.ping_docs(), clean, quarantine, load_id=1))
     assert first == again and len(first) == len({r._id for r in first})
-    assert spark.read.parquet(quarantine).count() == ingest.tagged(t.pings(), t.ping_docs()) \
-        .where(F.col("reason").isNotNull()).count()
+    rejects = ingest.tagged(t.pings(), t.ping_docs()).where(F.col("reason").isNotNull()).count()
+    assert spark.read.parquet(quarantine).count() == rejects > 0
+    # Another load keeps the first one's rejects.
+    ingest.ping_ingest(t.pings(), t.ping_docs().limit(0), clean, quarantine, load_id=2)
+    by_load = {r.load_id: r["count"] for r in spark.read.parquet(quarantine).groupBy("load_id").count().collect()}
+    assert by_load[1] == rejects and by_load[2] > 0
 
 
 def test_day_merge_is_idempotent_and_order_free(spark, data_dir):
@@ -82,7 +86,7 @@ def test_stream_ingest_ignores_arrival_order(spark, data_dir):
     clean, quarantine, ckpt = (new_work_dir(spark, k) for k in ("clean", "quarantine", "ckpt"))
     ingest.start_ingest(feeds["pings"], feeds["docs"], clean, quarantine, ckpt).awaitTermination()
     batch = ingest.ping_ingest(t.pings(), t.ping_docs(), new_work_dir(spark, "clean"),
-                               new_work_dir(spark, "quarantine"))
+                               new_work_dir(spark, "quarantine"), load_id=1)
     assert _rows(ingest.read_clean(spark, clean)) == _rows(batch)
 
 
