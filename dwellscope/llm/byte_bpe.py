@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding by a file of merge ranks.
 
 A text is split by the vocabulary's pattern and every piece is encoded on its own.  Within a piece,
-the trie of an Aho-Corasick automaton finds the longest vocabulary entry at a byte.  The encoder takes
-these greedily and backtracks where two neighbours could not stand side by side in a merged text.  Whether
+an Aho-Corasick automaton finds the longest vocabulary entry at a byte, and the next one after it.  The
+encoder takes these greedily and backtracks where two neighbours could not stand side by side in a merged text.  Whether
 two entries can is looked up once and remembered, so a piece takes time in proportion to its length,
 however long it is, and the result equals merging by rank.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 import ahocorasick
@@ -45,12 +46,14 @@ class ByteBpe:
         self.ranks = {token.decode("latin-1"): i for token, i in ranks.items()}
         self.packed = {token: i.to_bytes(4, "little") for token, i in self.ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.widest = max(map(len, ranks))
         self.trie = ahocorasick.Automaton()
         for token in self.ranks:
-            self.trie.add_word(token, True)
+            self.trie.add_word(token, token)
+        self.trie.make_automaton()
         self.history = lru_cache(HISTORIES)(self._history)
-        self.pairs: dict[tuple[str, str], str] = {}
+        #: After an entry, by the longest match there: the entry that follows; and how many are known.
+        self.followers: dict[str, dict[str, str]] = defaultdict(dict)
+        self.known = 0
         self.words: dict[str, bytes] = {}
 
     def _history(self, token: str) -> list[tuple[float, str, str]]:
@@ -93,32 +96,35 @@ class ByteBpe:
         token = start
         while token and not (token in self.ranks and self.history(token) and (not left or self.fits(left, token))):
             token = token[:-1]
-        if len(self.pairs) >= PAIRS:
-            self.pairs.clear()
-        self.pairs[left, start] = token
+        if self.known >= PAIRS:
+            self.followers.clear()
+            self.known = 0
+        self.followers[left][start] = token
+        self.known += 1
         return token
 
     def tokens(self, piece: str) -> list[str]:
         """The entries that merging ``piece`` by rank ends in."""
         if piece in self.ranks:
             return [piece]
-        longest, known, next_entry, widest = self.trie.longest_prefix, self.pairs.get, self.next_entry, self.widest
+        matches, followers, next_entry = self.trie.iter_long, self.followers, self.next_entry
         out, dead, at, left, size = [], set(), 0, "", len(piece)
         while at < size:
-            ahead = piece[at:at + widest]
-            start = ahead[:longest(ahead)]
-            token = known((left, start))
-            if token is None:
-                token = next_entry(left, start)
-            while dead and token and at + len(token) in dead:
-                token = next_entry(left, token[:-1])
-            if token:
+            for _, longest in matches(piece, at):
+                token = followers[left].get(longest)
+                if token is None:
+                    token = next_entry(left, longest)
+                while dead and token and at + len(token) in dead:
+                    token = next_entry(left, token[:-1])
+                if not token:  # nothing fits here: what stands to the left has to be shorter
+                    dead.add(at)
+                    at -= len(out.pop())
+                    left = out[-1] if out else ""
+                    break
                 out.append(token)
                 at, left = at + len(token), token
-            else:  # nothing fits here: what stands to the left has to be shorter
-                dead.add(at)
-                at -= len(out.pop())
-                left = out[-1] if out else ""
+                if token != longest:  # the matches go on from the end of the longest one
+                    break
         return out
 
     def _piece(self, piece: str) -> bytes:
