@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, approx, cases, distributions, dwell, forecast, geofence, movement
-from ..operators import overlap, quality, readings, routes
+from ..operators import discovery, overlap, presence, quality, readings, routes
 from ..sources import tables
 from .folder import TableFolder
 
@@ -60,6 +60,19 @@ def ping_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ping_quality_report(t.pings(), t.ping_docs())
 
 
+def position_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.position_heatmap(_f(spark, folder).pings())
+
+
+def report_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return presence.report_completeness(_f(spark, folder).pings())
+
+
+def pseudonymous_readings(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    t = _f(spark, folder)
+    return presence.pseudonymous_readings(t.pings(), t.ping_docs(), secret)
+
+
 # Areas
 
 def area_lookup(spark: SparkSession, folder: str, ids=(2, 3, 5, 8, 999)) -> DataFrame:
@@ -323,6 +336,21 @@ def next_area_model(spark: SparkSession, folder: str) -> DataFrame:
     return movement.next_area_report(t.pings(), t.areas())
 
 
+def transit_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = _f(spark, folder)
+    return discovery.transit_time_table(t.pings(), t.areas())
+
+
+def route_discovery(spark: SparkSession, folder: str, share: float = 0.05) -> DataFrame:
+    t = _f(spark, folder)
+    return discovery.route_discovery(t.pings(), t.areas(), share)
+
+
+def device_segments(spark: SparkSession, folder: str, zones=ZONE_SET) -> DataFrame:
+    t = _f(spark, folder)
+    return discovery.device_segments(t.pings(), t.areas(), list(zones))
+
+
 def area_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.area_overlap(_f(spark, folder).areas())
 

@@ -10,10 +10,15 @@ from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    from .operators import activity, cases, distributions, dwell, geofence, movement, quality, readings, routes
+    from .operators import (activity, cases, discovery, distributions, dwell, geofence, movement, presence, quality,
+                            readings, routes)
     from .sources import tables
     from .streaming import ingest, reports as streams
     return {
+        "position_heatmap": presence.POSITION_HEATMAP_SQL,
+        "report_completeness": presence.REPORT_COMPLETENESS_SQL,
+        "transit_time_table": discovery.TRANSIT_TIME_TABLE_SQL,
+        "route_discovery": discovery.ROUTE_DISCOVERY_SQL,
         "zone_moves": movement.ZONE_MOVES_SQL,
         "visit_area_dwell": activity.VISIT_AREA_DWELL_SQL,
         "route_report_by_visit": routes.ROUTE_REPORT_BY_VISIT_SQL,
