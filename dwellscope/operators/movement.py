@@ -83,68 +83,59 @@ def part_of_day(us: Column) -> Column:
     return F.floor(F.pmod(us, F.lit(24 * US_PER_HOUR)) / F.lit(PART_US)).cast("int")
 
 
-def entry_transitions(first_seen: DataFrame) -> DataFrame:
-    """Consecutive pairs of each device's first entries:
-    ``(climac, from_area, to_area, from_us, to_us)``.
+def entry_steps(first_seen: DataFrame) -> DataFrame:
+    """Each device's way through the areas: ``climac, us, areas, entered, following``.
 
-    ``first_seen`` has one row per (device, area), so a device contributes at
-    most one pair per area it entered.
+    A step holds the areas first entered by one reading, such as a shop and the hall around it.  ``entered``
+    has all areas up to the step, ``following`` those of the next one (NULL at the last).  ``first_seen`` has
+    one row per device and area, so a device has at most one step per area.
     """
-    w = Window.partitionBy("climac").orderBy("first_us", "area_id")
-    return (first_seen.withColumn("from_area", F.lag("area_id").over(w))
-            .withColumn("from_us", F.lag("first_us").over(w))
-            .where(F.col("from_area").isNotNull())
-            .select("climac", "from_area", F.col("area_id").alias("to_area"), "from_us",
-                    F.col("first_us").alias("to_us")))
+    w = Window.partitionBy("climac").orderBy("us")
+    return (first_seen.groupBy("climac", F.col("first_us").alias("us"))
+            .agg(F.array_sort(F.collect_list("area_id")).alias("areas"))
+            .withColumn("entered", F.flatten(F.collect_list("areas").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+            .withColumn("following", F.lead("areas").over(w)))
 
 
-def _best(counts: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys)
-    ranked = counts.withColumn("support", F.sum("n").over(w)).withColumn(
-        "rk", F.row_number().over(w.orderBy(F.col("n").desc(), F.col("to_area"))))
-    return ranked.where(F.col("rk") == 1).select(
-        *keys, F.col("to_area").alias("next_area"), (F.col("n") / F.col("support")).alias("probability"),
-        "support")
+def next_area_model(steps: DataFrame) -> DataFrame:
+    """How likely each new area is after another: ``from_area, part, to_area, weight``.
+
+    The weight is the number of moves in that part of the day plus the area's share of all moves at any time,
+    which decides where a part of the day has no moves of its own.
+    """
+    moves = (steps.where("following is not null")
+             .select(part_of_day(F.col("us")).alias("part"), F.explode("areas").alias("from_area"), "following")
+             .select("part", "from_area", F.explode("following").alias("to_area"))
+             .groupBy("from_area", "to_area", "part").agg(F.count("*").alias("n")))
+    pairs = moves.groupBy("from_area", "to_area").agg(F.sum("n").alias("n"))
+    shares = pairs.select("from_area", "to_area", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("part"),
+                          (F.col("n") / F.sum("n").over(Window.partitionBy("from_area"))).alias("share"))
+    return (shares.join(moves, ["from_area", "to_area", "part"], "left")
+            .select("from_area", "part", "to_area", (F.col("share") + F.coalesce("n", F.lit(0))).alias("weight")))
 
 
-def next_area_model(transitions: DataFrame) -> DataFrame:
-    """Per (area, part of day of entering it): the next area most often entered.
+def predict_next_area(steps: DataFrame, model: DataFrame) -> DataFrame:
+    """For each step the likeliest area among those not entered yet: ``climac, us, next_area, probability``.
 
-    Parts of the day in which nobody moved on from an area use the area's
-    overall choice.  Ties go to the smaller area id.
+    Ties go to the smaller area id.  Both are NULL where nobody went on to an area that is new to the device.
     """
-    t = transitions.withColumn("part", part_of_day(F.col("from_us")))
-    by_area = _best(t.groupBy("from_area", "to_area").agg(F.count("*").alias("n")), ["from_area"])
-    by_ctx = _best(t.groupBy("from_area", "part", "to_area").agg(F.count("*").alias("n")), ["from_area", "part"])
-    parts = by_area.select("from_area", F.explode(F.sequence(F.lit(0), F.lit(3))).alias("part"))
-    a, c = by_area.alias("a"), by_ctx.alias("c")
-    use_ctx = F.col("c.support").isNotNull()
-    return (parts.join(a, "from_area").join(c, ["from_area", "part"], "left")
-            .select("from_area", "part",
-                    F.when(use_ctx, F.col("c.next_area")).otherwise(F.col("a.next_area")).alias("next_area"),
-                    F.when(use_ctx, F.col("c.probability")).otherwise(F.col("a.probability")).alias("probability"),
-                    F.when(use_ctx, F.col("c.support")).otherwise(F.col("a.support")).alias("support")))
-
-
-def score_transitions(transitions: DataFrame, model: DataFrame) -> DataFrame:
-    """Transitions with the model's prediction for each (``predicted``)."""
-    t = transitions.withColumn("part", part_of_day(F.col("from_us")))
-    return t.join(model.select("from_area", "part", F.col("next_area").alias("predicted")),
-                  ["from_area", "part"], "left")
-
-
-def predict_next_area(first_seen: DataFrame, model: DataFrame) -> DataFrame:
-    """Per device: the area it entered last so far and the predicted next one."""
-    last = first_seen.groupBy("climac").agg(F.max(F.struct("first_us", "area_id")).alias("l")).select(
-        "climac", F.col("l.area_id").alias("last_area"), part_of_day(F.col("l.first_us")).alias("part"))
-    m = model.withColumnRenamed("from_area", "last_area")
-    return (last.join(m, ["last_area", "part"], "left")
-            .select("climac", "last_area", "next_area", "probability"))
+    ahead = (steps.select("climac", "us", "entered", part_of_day(F.col("us")).alias("part"),
+                          F.explode("areas").alias("from_area"))
+             .join(model, ["from_area", "part"])
+             .where(~F.array_contains("entered", F.col("to_area")))
+             .groupBy("climac", "us", "to_area").agg(F.sum("weight").alias("weight")))
+    best = ahead.groupBy("climac", "us").agg(F.max(F.struct("weight", -F.col("to_area"))).alias("b"),
+                                             F.sum("weight").alias("all"))
+    best = best.select("climac", "us", (-F.col("b.col2")).alias("next_area"), (F.col("b.weight") / F.col("all")).alias("probability"))
+    return steps.select("climac", "us").join(best, ["climac", "us"], "left")
 
 
 def next_area_report(pings: DataFrame, areas: DataFrame) -> DataFrame:
-    fs = first_seen_per_area(pings, areas)
-    return predict_next_area(fs, next_area_model(entry_transitions(fs)))
+    """Per device: the area it entered last so far (the smallest id of its last step) and the predicted next one."""
+    steps = entry_steps(first_seen_per_area(pings, areas))
+    last = steps.where("following is null")
+    return (last.select("climac", F.col("areas")[0].alias("last_area"))
+            .join(predict_next_area(last, next_area_model(steps)).drop("us"), "climac"))
 
 
 def _zone_moves_sql(zones: list[int]) -> str:

@@ -66,17 +66,31 @@ def test_steady_state_is_stationary(spark, data_dir):
     assert np.allclose(pi @ p, pi, atol=1e-9)
 
 
-def test_next_area_model_beats_most_common_on_held_out_devices(spark, data_dir):
+def test_next_area_model_beats_most_common_new_area_on_held_out_devices(spark, data_dir):
     t = TableFolder(spark, f"{data_dir}/sf0.01")
-    trans = movement.entry_transitions(routes.first_seen_per_area(t.pings(), t.areas()))
+    steps = movement.entry_steps(routes.first_seen_per_area(t.pings(), t.areas())).persist()
     held = F.pmod(F.xxhash64("climac"), F.lit(4)) == 0
-    model = movement.next_area_model(trans.where(~held))
-    scored = movement.score_transitions(trans.where(held), model)
-    acc = scored.agg(F.avg(F.coalesce((F.col("predicted") == F.col("to_area")), F.lit(False))
-                           .cast("double"))).first()[0]
-    common = trans.where(~held).groupBy("to_area").count().orderBy(F.desc("count"), "to_area").first().to_area
-    base = trans.where(held).agg(F.avg((F.col("to_area") == F.lit(common)).cast("double"))).first()[0]
-    assert acc > base
+    known, asked = steps.where(~held), steps.where(held & F.col("following").isNotNull())
+    guesses = movement.predict_next_area(asked, movement.next_area_model(known))
+    rows = asked.join(guesses, ["climac", "us"]).collect()
+    order = [r.a for r in known.select(F.explode("following").alias("a")).groupBy("a").count()
+             .orderBy(F.desc("count"), "a").collect()]
+    steps.unpersist()
+    assert len(rows) > 50 and not any(r.next_area in r.entered for r in rows)
+    right = sum(r.next_area in r.following for r in rows)
+    common = sum(next((a for a in order if a not in r.entered), None) in r.following for r in rows)
+    assert right > common, (right, common, len(rows))
+
+
+def test_next_area_leaves_out_areas_already_entered(spark):
+    areas = areas_df(spark, {1: square(0, 0, 10, 10), 2: square(20, 0, 30, 10), 3: square(40, 0, 50, 10),
+                             4: square(0, 0, 50, 10)})
+    one, two, three = (5, 5), (25, 5), (45, 5)
+    rows = [("a", 0, *one), ("a", 30, *two), ("b", 0, *one), ("b", 30, *two), ("c", 0, *one), ("c", 30, *three),
+            ("d", 0, *two), ("d", 30, *one), ("e", 0, *one)]
+    got = {r.climac: (r.last_area, r.next_area) for r in movement.next_area_report(pings_df(spark, rows), areas).collect()}
+    # Area 4 lies around the others and is entered together with the first one, so it never comes next.
+    assert got == {"a": (2, None), "b": (2, None), "c": (3, None), "d": (1, 3), "e": (1, 2)}
 
 
 def test_forecast_beats_week_ago(spark, data_dir):
