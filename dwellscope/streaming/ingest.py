@@ -5,11 +5,11 @@ time is NULL or its position gives no usable x and y.  Accepted rows that
 repeat the same source, device, time and raw position are one reading: the
 copy with the smallest ``_id`` is kept, whatever the arrival order.
 
-The clean table is partitioned by day and merged with a keep-the-smallest-id
-rule, which is idempotent; the quarantine table is partitioned by load id and
-each load replaces its own partition.  So a batch rerun or a replayed
-micro-batch neither loses nor doubles rows, and late rows simply rewrite the
-day they belong to.
+The clean table is partitioned by day and loads only add files to it; of the
+copies of a reading, whichever loads they came with, readers keep the one with
+the smallest ``_id``.  The quarantine table is partitioned by load id and each
+load replaces its own partition.  So a batch rerun or a replayed micro-batch
+neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timefns import us_to_date, us_to_ts
 from ..operators.readings import source_readings
-from .sinks import merge_min_by_key, path_exists
+from .sinks import path_exists
 
 CLEAN_COLUMNS = ["_id", "source", "climac", "ts", "x", "y"]
-REPEAT_KEY = ["source", "CLIMAC", "us", "raw_position"]
+REPEAT_KEY = ["source", "CLIMAC", "us", "position_hash"]
+STORED = "_id string, source string, CLIMAC string, us long, position_hash string, x double, y double, day date"
 
 
 def tagged(pings: DataFrame, docs: DataFrame) -> DataFrame:
@@ -38,17 +39,18 @@ def tagged(pings: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def load_batch(rows: DataFrame, clean_path: str, quarantine_path: str, load_id: int) -> None:
-    """Merge one load (a batch or a micro-batch of tagged rows) into both tables."""
-    rows = rows.checkpoint(eager=True)
-    ok = (rows.where(F.col("reason").isNull())
-          .withColumn("day", us_to_date(F.col("us")))
-          .select("_id", *REPEAT_KEY, "x", "y", "day"))
-    if not ok.isEmpty():
-        merge_min_by_key(ok, clean_path, REPEAT_KEY + ["day"], "_id", "day")
-    bad = rows.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id).cast("long"))
-    (bad.select("_id", "source", "CLIMAC", "us", "raw_position", "reason", "load_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(quarantine_path))
+    """Add one load (a batch or a micro-batch of tagged rows) to both tables."""
+    rows = rows.persist()  # read twice; a lost executor recomputes its part
+    try:
+        (rows.where(F.col("reason").isNull())
+         .withColumns({"day": us_to_date(F.col("us")), "position_hash": F.sha2("raw_position", 256)})
+         .select("_id", *REPEAT_KEY, "x", "y", "day").write.mode("append").partitionBy("day").parquet(clean_path))
+        bad = rows.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id).cast("long"))
+        (bad.select("_id", "source", "CLIMAC", "us", "raw_position", "reason", "load_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id").parquet(quarantine_path))
+    finally:
+        rows.unpersist()
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -56,7 +58,8 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     if not path_exists(spark, clean_path):
         return spark.createDataFrame([], "_id string, source string, climac string, ts timestamp_ntz, "
                                          "x double, y double")
-    t = spark.read.parquet(clean_path)
+    t = (spark.read.schema(STORED).parquet(clean_path).groupBy(*REPEAT_KEY, "day")
+         .agg(F.min(F.struct("_id", "x", "y")).alias("r")).select("r.*", *REPEAT_KEY))
     return t.select("_id", "source", F.col("CLIMAC").alias("climac"), us_to_ts(F.col("us")).alias("ts"),
                     "x", "y")
 
@@ -73,7 +76,7 @@ def ping_ingest(pings: DataFrame, docs: DataFrame, clean_path: str, quarantine_p
 
 def start_ingest(pings_stream: DataFrame, docs_stream: DataFrame, clean_path: str,
                  quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Continuous load: every micro-batch is merged like a batch load."""
+    """Continuous load: every micro-batch is added like a batch load."""
     w = (tagged(pings_stream, docs_stream).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, batch_id: load_batch(df, clean_path, quarantine_path, batch_id)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -1,12 +1,14 @@
 """Reports kept current while readings arrive.
 
-Each report keeps its per-key aggregates (first and last reading, counts) in
-Structured Streaming state, checkpointed in the given folder.  There is no
-watermark: a row arriving days late still updates its keys, which is what the
-reports promise.  State holds one entry per key (device, device x area, ...),
-never per reading.  Each micro-batch emits the keys it changed with their
-full current values, and the sink replaces those keys in a bucketed table, so
-a restart neither loses nor double-counts rows.  Reading a report applies the
+The dwell and arrival reports keep their per-key aggregates (first and last
+reading, counts) in Structured Streaming state, checkpointed in the given
+folder.  There is no watermark: a row arriving days late still updates its
+keys, which is what the reports promise.  State holds one entry per device, or
+per device and area, never per reading.  Each micro-batch appends the keys it
+changed with their full current values, and readers take the latest of each.
+Occupancy has far more keys (area, window and device), so it keeps no state:
+each micro-batch appends its own counts and readers add them up.  Either way a
+restart neither loses nor double-counts rows.  Reading a report applies the
 same final projection as the batch job.
 """
 
@@ -21,13 +23,12 @@ from ..operators.dwell import project_report, slot_aggregates
 from ..operators.geofence import all_outlines, inline_join, route_slots
 from ..operators.readings import device_readings
 from ..operators.routes import ordered_condition
-from .sinks import replace_by_key
+from .sinks import BATCH, append_batch, read_latest
 
 
-def _run(agg: DataFrame, out_path: str, checkpoint: str, key: list[str],
+def _run(rows: DataFrame, mode: str, write, checkpoint: str,
          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    w = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, _id: replace_by_key(df, out_path, key)))
+    w = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
 
@@ -37,20 +38,20 @@ def start_dwell(stream: DataFrame, areas: DataFrame, route: list[int], out_path:
     """Keep per-device dwell aggregates for a route current."""
     slots = route_slots(areas, route)
     agg = slot_aggregates(device_readings(stream), slots, with_main)
-    return _run(agg, out_path, checkpoint, ["climac"], **trigger)
+    return _run(agg, "update", lambda df, batch: append_batch(df, out_path, batch), checkpoint, **trigger)
 
 
 def read_dwell(spark: SparkSession, areas: DataFrame, route: list[int], out_path: str,
                with_main: bool = True) -> DataFrame:
     """The dwell report as it stands."""
     slots = route_slots(areas, route)
-    return project_report(spark.read.parquet(out_path).drop("_bucket"), slots, with_main)
+    return project_report(read_latest(spark, out_path, ["climac"]), slots, with_main)
 
 
 def read_route_matches(spark: SparkSession, areas: DataFrame, route: list[int], out_path: str) -> DataFrame:
     """Devices currently matching the route (from the dwell aggregates without main)."""
     slots = route_slots(areas, route)
-    rep = project_report(spark.read.parquet(out_path).drop("_bucket"), slots, False)
+    rep = project_report(read_latest(spark, out_path, ["climac"]), slots, False)
     return rep.where(ordered_condition([F.col(f"area{s.slot}_first_seen") for s in slots]))
 
 
@@ -64,13 +65,18 @@ def start_area_occupancy(stream: DataFrame, areas: DataFrame, out_path: str, che
     """Readings per (area, window, device), kept current."""
     hits = _stream_hits(stream, areas).withColumn(
         "w_us", floor_us(F.col("us"), window_seconds * 1_000_000))
-    agg = hits.groupBy("area_id", "w_us", "climac").agg(F.count("*").alias("n"))
-    return _run(agg, out_path, checkpoint, ["area_id", "w_us", "climac"], **trigger)
+
+    def write(batch_hits: DataFrame, batch: int) -> None:
+        append_batch(batch_hits.groupBy("area_id", "w_us", "climac").agg(F.count("*").alias("n")), out_path, batch)
+
+    return _run(hits.select("area_id", "w_us", "climac"), "append", write, checkpoint, **trigger)
 
 
 def read_area_occupancy(spark: SparkSession, out_path: str) -> DataFrame:
     """Distinct devices and readings per area and window."""
-    t = spark.read.parquet(out_path)
+    key = ["area_id", "w_us", "climac"]
+    once = spark.read.parquet(out_path).groupBy(*key, BATCH).agg(F.max("n").alias("n"))  # a replay stored the same rows
+    t = once.groupBy(*key).agg(F.sum("n").alias("n"))
     return (t.groupBy("area_id", "w_us").agg(F.count("*").alias("devices"), F.sum("n").alias("readings"))
             .select("area_id", us_to_ts(F.col("w_us")).alias("window_start"), "devices", "readings"))
 
@@ -79,12 +85,12 @@ def start_first_arrivals(stream: DataFrame, areas: DataFrame, out_path: str, che
                          **trigger) -> StreamingQuery:
     """Each device's first reading inside each area, kept current."""
     agg = _stream_hits(stream, areas).groupBy("climac", "area_id").agg(F.min("us").alias("first_us"))
-    return _run(agg, out_path, checkpoint, ["climac", "area_id"], **trigger)
+    return _run(agg, "update", lambda df, batch: append_batch(df, out_path, batch), checkpoint, **trigger)
 
 
 def read_hourly_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
     """Devices per area by hour of first arrival."""
-    t = spark.read.parquet(out_path).withColumn("h", floor_us(F.col("first_us"), US_PER_HOUR))
+    t = read_latest(spark, out_path, ["climac", "area_id"]).withColumn("h", floor_us(F.col("first_us"), US_PER_HOUR))
     return (t.groupBy("area_id", "h").agg(F.count("*").alias("arrivals"))
             .select("area_id", us_to_ts(F.col("h")).alias("hour"), "arrivals"))
 

@@ -1,19 +1,16 @@
-"""Idempotent table writes used by micro-batches and batch jobs alike.
+"""Append-only tables for micro-batches and loads.
 
-Tables are Parquet folders partitioned by a bucket (or day) column, and a
-write replaces only the partitions it touches.  Each write is a pure
-function of what is stored and the rows given, so replaying a micro-batch
-after a restart leaves the table as it was after the first attempt.
+A batch only adds files; nothing that is stored is ever rewritten or removed, so a stop at any point loses
+nothing and the bytes written follow the rows that changed.  Rows carry the number of their batch.  A batch that
+is replayed after a restart stores the same rows again, and readers count them once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+BATCH = "_batch"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -22,51 +19,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _key_match(a: DataFrame, b: DataFrame, key: list[str]):
-    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in key])
-
-
-def _write_partitions(df: DataFrame, path: str, part: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-
-
-def replace_by_key(updates: DataFrame, path: str, key: list[str], buckets: int = BUCKETS) -> None:
-    """Replace (or add) the rows of ``updates`` by key in a bucketed table.
-
-    Only the buckets that hold updated keys are read and rewritten.  The
-    updates are kept for the few actions below (a lost executor recomputes
-    them from the same input); the merged rows are checkpointed so the write
-    never reads the files it replaces.
-    """
-    spark = updates.sparkSession
-    upd = updates.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")).persist()
-    try:
-        if upd.isEmpty():
-            return
-        if not path_exists(spark, path):
-            upd.write.partitionBy("_bucket").parquet(path)
-            return
-        touched = [r._bucket for r in upd.select("_bucket").distinct().collect()]  # at most `buckets`
-        old = spark.read.schema(upd.schema).parquet(path).where(F.col("_bucket").isin(touched))
-        keep = old.join(upd, _key_match(old, upd, key), "left_anti")
-        merged = keep.unionByName(upd).checkpoint(eager=True)
-        _write_partitions(merged, path, "_bucket")
-    finally:
-        upd.unpersist()
+def append_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Add the rows of one batch."""
+    rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("append").parquet(path)
 
 
-def merge_min_by_key(rows: DataFrame, path: str, key: list[str], pick: str, part: str) -> None:
-    """Keep one row per key - the one with the smallest ``pick`` - across what is
-    stored and ``rows``.  Only the ``part`` partitions present in ``rows`` are
-    read and rewritten; the rule is idempotent, so replays change nothing."""
-    spark = rows.sparkSession
-    if path_exists(spark, path):
-        touched = [r[0] for r in rows.select(part).distinct().collect()]
-        both = spark.read.schema(rows.schema).parquet(path).where(F.col(part).isin(touched)).unionByName(rows)
-    else:
-        both = rows
-    others = [c for c in rows.columns if c not in key and c != pick]
-    best = (both.groupBy(*key).agg(F.min(F.struct(pick, *others)).alias("_r"))
-            .select(*key, "_r.*").select(*rows.columns))
-    _write_partitions(best.checkpoint(eager=True), path, part)
+def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The row of each key from the last batch that held it."""
+    rows = spark.read.parquet(path)
+    others = [c for c in rows.columns if c not in key and c != BATCH]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), BATCH).alias("_r"))
+    return latest.select(*key, "_r.*").select([c for c in rows.columns if c != BATCH])

@@ -9,7 +9,7 @@ from dwellscope.plans.upsert import DwellTable, daily_area_aggregates, dwell_mer
 from dwellscope.plans import reports
 from dwellscope.session import new_work_dir
 from dwellscope.streaming import ingest, reports as streams
-from dwellscope.streaming.sinks import replace_by_key
+from dwellscope.streaming.sinks import append_batch, read_latest
 
 ROUTE = [2, 3, 5, 8]
 
@@ -37,10 +37,17 @@ def test_replayed_batch_changes_nothing(spark):
     path = new_work_dir(spark, "keyed")
     a = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     b = spark.createDataFrame([("b", 5), ("c", 7)], "k string, v long")
-    for df in (a, b, b):
-        replace_by_key(df, path, ["k"])
-    assert sorted(tuple(r) for r in spark.read.parquet(path).drop("_bucket").collect()) == \
-        [("a", 1), ("b", 5), ("c", 7)]
+    for batch, df in ((0, a), (1, b), (1, b)):
+        append_batch(df, path, batch)
+    assert sorted(tuple(r) for r in read_latest(spark, path, ["k"]).collect()) == [("a", 1), ("b", 5), ("c", 7)]
+
+
+def test_replayed_occupancy_counts_once(spark):
+    path = new_work_dir(spark, "occupancy")
+    a = spark.createDataFrame([(1, 0, "a", 2), (1, 0, "b", 1)], "area_id long, w_us long, climac string, n long")
+    for batch in (0, 1, 1):
+        append_batch(a, path, batch)
+    assert [(r.devices, r.readings) for r in streams.read_area_occupancy(spark, path).collect()] == [(2, 6)]
 
 
 def test_ingest_rerun_neither_loses_nor_doubles(spark, data_dir):
@@ -96,13 +103,10 @@ def test_writes_that_stopped_before_their_first_file_can_be_rerun(spark):
     import tempfile
 
     from dwellscope.plans.upsert import DwellTable
-    from dwellscope.streaming.sinks import merge_min_by_key, replace_by_key
     root = tempfile.mkdtemp(prefix="stopped-", dir="/tmp")
-    for name in ("keyed", "least", "merge_log"):
+    for name in ("keyed", "clean", "merge_log"):
         os.mkdir(f"{root}/{name}")
-    rows = spark.createDataFrame([(1, 5, 0), (2, 6, 0)], "k long, v long, day int")
-    replace_by_key(rows, f"{root}/keyed", ["k"])
-    merge_min_by_key(rows, f"{root}/least", ["k"], "v", "day")
-    for name in ("keyed", "least"):
-        assert sorted((r.k, r.v) for r in spark.read.parquet(f"{root}/{name}").collect()) == [(1, 5), (2, 6)]
+    append_batch(spark.createDataFrame([(1, 5), (2, 6)], "k long, v long"), f"{root}/keyed", 0)
+    assert sorted(tuple(r) for r in read_latest(spark, f"{root}/keyed", ["k"]).collect()) == [(1, 5), (2, 6)]
+    assert ingest.read_clean(spark, f"{root}/clean").count() == 0
     assert DwellTable(spark, root).merged_days() == set()
