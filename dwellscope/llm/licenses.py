@@ -1,9 +1,9 @@
 """Finding licence notices in texts.
 
-Winnowing picks a few fingerprints (hashes of three words in a row) from every stretch of a template, and
-an inverted index lists where each occurs.  A text's own fingerprints, all of them, are looked up there.
-Each hit suggests where the template would start; a banded alignment around that place counts the template
-words found in order, allowing for words put in, left out or changed.
+Winnowing picks fingerprints (hashes of three words in a row) from every stretch of a template, and an
+inverted index lists where each occurs.  A text's own fingerprints, all of them, are looked up there.  Each hit suggests where the template would start; a
+banded alignment around that place counts the template words found in order, allowing for words put in, left
+out or changed.  Words that tell a licence from its relatives have to be among those found.
 """
 
 from __future__ import annotations
@@ -17,76 +17,102 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W_]+")
+#: The v of a version such as v3 is a word of its own.
+WORD = re.compile(r"v(?=\d)|[^\W_]+")
 GRAM, WINDOW = 3, 4
+#: What a telling word counts in an alignment: more than all other words.
+TELLING = 1 << 20
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def grams(words: list[str], codes: dict[str, int]) -> np.ndarray:
-    """Hashes of every ``GRAM`` words in a row."""
-    h = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    n = max(len(h) - GRAM + 1, 0)
-    return sum((h[i:i + n] * FACTORS[i] for i in range(GRAM)), np.zeros(n, np.uint64))
+def grams(h: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` words in a row, given the hash of each word."""
+    n = max(len(h) - size + 1, 0)
+    return sum((h[i:i + n] * FACTORS[i] for i in range(size)), np.zeros(n, np.uint64))
+
+
+def hashes(words: list[str], codes: dict[str, int]) -> np.ndarray:
+    return np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
 
 
 def codes_of(words) -> dict[str, int]:
     return {w: xxhash.xxh3_64_intdigest(w) for w in set(words)}
 
 
-def align(template: list[str], text: list[str], start: int, band: int) -> tuple[int, int, int]:
-    """(matched, first, last) for ``template`` laid along ``text`` from ``start``, at most ``band`` words off.
+def template_words(template: str) -> list[tuple[str, int]]:
+    """The words of a template and what each counts; those in braces are telling."""
+    return [(word, TELLING + 1 if k % 2 else 1) for k, part in enumerate(re.split("[{}]", template.lower()))
+            for word in WORD.findall(part)]
+
 
-    ``first`` and ``last`` are the places in ``text`` of the first and last matched word.
+def align(template: list[tuple[str, int]], text: list[str], start: int, band: int, free: int) -> tuple[int, int, int]:
+    """(count, first, last) for ``template`` laid along ``text`` from ``start``, at most ``band`` words off.
+
+    ``first`` and ``last`` are the places in ``text`` of the first and last matched word, none before ``free``.
     """
-    # By shift from the diagonal: matches so far, minus the place of the first match, the place of the last.
-    row = [(0, 0, -1)] * (2 * band + 1)
-    for i, word in enumerate(template):
+    # By shift from the diagonal: count so far, minus the place of the last match, the place of the first.
+    row = [(0, 0, 0)] * (2 * band + 1)
+    for i, (word, value) in enumerate(template):
         new = []
         for d in range(2 * band + 1):
             at = start + i + d - band
             best = max(row[d], row[d + 1] if d < 2 * band else row[d], new[-1] if new else row[d])
-            if 0 <= at < len(text) and text[at] == word:
-                n, first, _ = row[d]
-                best = max(best, (n + 1, first if n else -at, at))
+            if free <= at < len(text) and text[at] == word:
+                n, _, first = row[d]
+                best = max(best, (n + value, -at, first if n else at))
             new.append(best)
         row = new
-    matched, first, last = max(row)
-    return matched, -first, last
+    count, last, first = max(row)
+    return count, first, -last
 
 
 class LicenseIndex:
     """Fingerprints of templates, and the search for these templates in texts."""
 
     def __init__(self, templates: dict[str, list[str]], coverage: float, band: int):
-        self.texts = [(name, WORD.findall(t.lower())) for name, texts in templates.items() for t in texts]
+        self.texts = [(name, template_words(t)) for name, texts in templates.items() for t in texts]
+        self.telling = [{w for w, value in template if value > 1} for _, template in self.texts]
         self.coverage, self.band = coverage, band
-        self.places = defaultdict(list)
-        for number, (_, words) in enumerate(self.texts):
-            h = grams(words, codes_of(words))
-            picked = {i + int(np.argmin(h[i:i + WINDOW])) for i in range(max(len(h) - WINDOW + 1, 1))}
-            for i in picked if len(h) else ():
-                self.places[int(h[i])].append((number, i))
-        self.known = np.array(sorted(self.places), np.uint64)
+        self.places = {GRAM: defaultdict(list)}
+        for number, (_, template) in enumerate(self.texts):
+            words = [w for w, _ in template]
+            size, window = GRAM, WINDOW
+            h = grams(hashes(words, codes_of(words)), size)
+            for i in sorted({i + int(np.argmin(h[i:i + window])) for i in range(max(len(h) - window + 1, min(len(h), 1)))}):
+                self.places[size][int(h[i])].append((number, i))
+        self.known = {size: np.array(sorted(places), np.uint64) for size, places in self.places.items() if places}
+
+    def starts(self, words: list[str], codes: dict[str, int]) -> dict[int, set[int]]:
+        """By number of the template, where in the text it would start."""
+        found, coded = defaultdict(set), hashes(words, codes)
+        for size, known in self.known.items():
+            h = grams(coded, size)
+            at = np.minimum(np.searchsorted(known, h), len(known) - 1)
+            for i in np.flatnonzero(known[at] == h).tolist():
+                for number, place in self.places[size][int(h[i])]:
+                    found[number].add(i - place)
+        return found
 
     def search(self, text: str, words: list[str], codes: dict[str, int]) -> list[tuple]:
         """(license, coverage, matched words, start, end) of every notice; places are characters of ``text``."""
-        h = grams(words, codes)
-        at = np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)
-        starts = defaultdict(set)
-        for i in np.flatnonzero(self.known[at] == h).tolist() if len(h) else ():
-            for number, place in self.places[int(h[i])]:
-                starts[number].add(i - place)
+        starts = self.starts(words, codes)
+        own = set(words) if starts else set()
         found, spans = [], None
         for number, places in starts.items():
-            name, template = self.texts[number]
-            done = None
+            (name, template), telling = self.texts[number], self.telling[number]
+            if not telling <= own:
+                continue
+            least, free = self.coverage * len(template), 0
             for start in sorted(places):
-                if done is not None and start - done <= self.band:
-                    continue  # another fingerprint of the same notice
-                matched, first, last = align(template, words, start, self.band)
-                if matched < self.coverage * len(template):
+                # Most places lack the words, in whatever order, and need no alignment.
+                near = set(words[max(start - self.band, free):max(start + len(template) + self.band, 0)])
+                if not telling <= near or sum(w in near for w, _ in template) < least:
+                    continue
+                count, first, last = align(template, words, start, self.band, free)
+                told, matched = divmod(count, TELLING)
+                if matched < least or told < sum(value > 1 for _, value in template):
                     continue
-                done = start
+                free = last + 1
                 spans = spans or [m.span() for m in WORD.finditer(text)]
                 found.append((name, matched / len(template), matched, spans[first][0], spans[last][1]))
         # Of notices in one place, the one with the most words is meant.
@@ -102,9 +128,9 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]], key: str =
                     coverage: float = 0.8, band: int = 6) -> DataFrame:
     """(key, license, coverage, matched_words, start, end), one row per notice found in a text.
 
-    ``coverage`` is the share of a template's words that have to be found in order.  ``start`` and ``end``
-    are the notice's place in the lower-cased text, in characters.  Case and punctuation do not matter.
-    Null and empty texts hold no notices.  Templates of fewer than three words are never found.
+    ``coverage`` is the share of a template's words that have to be found in order; words in braces all have
+    to be found.  ``start`` and ``end`` are the notice's place in the lower-cased text, in characters.  Case and
+    punctuation do not matter.  Null and empty texts hold no notices.  Templates of fewer than three words are never found.
     """
     index = LicenseIndex(templates, coverage, band)
 

@@ -59,6 +59,31 @@ def test_notices_are_found_with_changed_words_and_nothing_else(spark):
     assert license_notices(docs.where("false"), LICENSES).count() == 0
 
 
+def notices(spark, texts: list[str]) -> list[list[str]]:
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), DOCS), LICENSES).collect()
+    return [[r.license for r in sorted(found, key=lambda r: r.start) if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+           "any later version.")
+    bsd = " ".join(LICENSES["BSD-4-Clause"][0].split()).replace("{", "").replace("}", "")
+    two, three = bsd[:bsd.index(" All advertising")], bsd[bsd.index("Neither the name"):]
+    cases = {
+        gnu.format("program", "General", "2"): ["GPL-2.0"], gnu.format("program", "General", "3"): ["GPL-3.0"],
+        gnu.format("library", "General", "2"): ["GPL-2.0"], gnu.format("library", "Library General", "2"): ["LGPL-2.0"],
+        gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu.format("library", "Lesser General", "3"): ["LGPL-3.0"],
+        gnu.format("program", "Affero General", "3"): ["AGPL-3.0"], gnu.format("program", "General", "9"): [],
+        two: ["BSD-2-Clause"], f"{two} {three}": ["BSD-3-Clause"], bsd: ["BSD-4-Clause"],
+        "This work is licensed under the GNU General Public License v3": ["GPL-3.0"],
+        "This work is licensed under the GNU Free Documentation License, version 3.": [],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"], "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+        "Licensed under the Apache License, Version 1.1": [], "Released under the BSD License": []}
+    assert dict(zip(cases, notices(spark, list(cases)))) == cases
+
+
 def near_texts() -> list:
     """Made-up texts: copies, near copies on both sides of the threshold, and odd ones."""
     rng = random.Random(5)
