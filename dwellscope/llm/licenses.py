@@ -1,7 +1,8 @@
 """Finding licence notices in texts.
 
 Winnowing picks fingerprints (hashes of three words in a row) from every stretch of a template, and an
-inverted index lists where each occurs.  A text's own fingerprints, all of them, are looked up there.  Each hit suggests where the template would start; a
+inverted index lists where each occurs.  Of a short template every two words in a row are listed.  A text's
+own fingerprints, all of them, are looked up there.  Each hit suggests where the template would start; a
 banded alignment around that place counts the template words found in order, allowing for words put in, left
 out or changed.  Words that tell a licence from its relatives have to be among those found.
 """
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 #: The v of a version such as v3 is a word of its own.
 WORD = re.compile(r"v(?=\d)|[^\W_]+")
-GRAM, WINDOW = 3, 4
+#: Where every fifth word is changed, four in a row stay in a text of more than SHORT words, and two in a shorter one.
+#: Four words hold two fingerprints in a row, of which winnowing by WINDOW keeps one.
+SHORT, WINDOW = 20, 2
 #: What a telling word counts in an alignment: more than all other words.
 TELLING = 1 << 20
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -73,12 +76,12 @@ class LicenseIndex:
         self.texts = [(name, template_words(t)) for name, texts in templates.items() for t in texts]
         self.telling = [{w for w, value in template if value > 1} for _, template in self.texts]
         self.coverage, self.band = coverage, band
-        self.places = {GRAM: defaultdict(list)}
+        self.places = {2: defaultdict(list), 3: defaultdict(list)}
         for number, (_, template) in enumerate(self.texts):
             words = [w for w, _ in template]
-            size, window = GRAM, WINDOW
+            size, window = (2, 1) if len(words) <= SHORT else (3, WINDOW)
             h = grams(hashes(words, codes_of(words)), size)
-            for i in sorted({i + int(np.argmin(h[i:i + window])) for i in range(max(len(h) - window + 1, min(len(h), 1)))}):
+            for i in sorted({i + int(np.argmin(h[i:i + window])) for i in range(len(h) - window + 1)}):
                 self.places[size][int(h[i])].append((number, i))
         self.known = {size: np.array(sorted(places), np.uint64) for size, places in self.places.items() if places}
 
@@ -130,7 +133,7 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]], key: str =
 
     ``coverage`` is the share of a template's words that have to be found in order; words in braces all have
     to be found.  ``start`` and ``end`` are the notice's place in the lower-cased text, in characters.  Case and
-    punctuation do not matter.  Null and empty texts hold no notices.  Templates of fewer than three words are never found.
+    punctuation do not matter.  Null and empty texts hold no notices.  Templates of one word are never found.
     """
     index = LicenseIndex(templates, coverage, band)
 

@@ -84,6 +84,15 @@ def test_related_licences_are_told_apart(spark):
     assert dict(zip(cases, notices(spark, list(cases)))) == cases
 
 
+def test_short_notices_are_found_with_a_changed_word_and_side_by_side(spark):
+    cases = {
+        "Released under MIT License": ["MIT"], "Published under the MIT License": ["MIT"],
+        "Released under the MIT terms": ["MIT"], "Released with the MIT License": ["MIT"],
+        "Published under CC BY 4.0": ["CC-BY-4.0"], "Licensed as CC BY 4.0": ["CC-BY-4.0"],
+        "Released under the MIT License. " * 3: ["MIT"] * 3, "Licensed under CC BY 4.0.\n" * 4: ["CC-BY-4.0"] * 4}
+    assert dict(zip(cases, notices(spark, list(cases)))) == cases
+
+
 def near_texts() -> list:
     """Made-up texts: copies, near copies on both sides of the threshold, and odd ones."""
     rng = random.Random(5)
