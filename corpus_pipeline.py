@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellscope.llm.byte_bpe import encode_documents
 from dwellscope.llm.labelled import hash_fold
@@ -18,23 +19,39 @@ from dwellscope.llm.toxicity import toxicity_scores
 from dwellscope.session import new_work_dir
 
 
+#: Tells rows apart whose doc_id is null or repeated.
+ROW = "_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that it stays the same."""
+    path = new_work_dir(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of low quality."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = quality_scores(docs, labels, hash_fold("doc_id", 5) != 0)
-    return docs.join(scores.where("score < 0.3"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    scores = quality_scores(rows, labels, hash_fold("doc_id", 5) != 0, keep=[ROW])
+    return rows.join(scores.where("score < 0.3").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops toxic documents."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = toxicity_scores(docs, labels, hash_fold("doc_id", 3) != 1)
-    return docs.join(scores.where("score >= 0.7"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    scores = toxicity_scores(rows, labels, hash_fold("doc_id", 3) != 1, keep=[ROW])
+    return rows.join(scores.where("score >= 0.7").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return docs.join(near_duplicate_texts(docs).where("not kept"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near duplicates: the one with the smallest doc_id."""
+    rows = numbered(spark, docs)
+    groups = near_duplicate_texts(rows, key=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,17 +115,17 @@ def fit_quality(labelled: DataFrame, ridge: float = 1e-3):
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-                   label: str = "quality", score: str = "score") -> DataFrame:
-    """(key, score) for every document; higher means that label 1 is likelier.
+                   label: str = "quality", score: str = "score", keep: Sequence[str] = ()) -> DataFrame:
+    """(key, columns to ``keep``, score) for every document; higher means that label 1 is likelier.
 
     ``learn`` says by its key which labelled documents the model may learn from.  Null and empty
     texts are scored by their statistics like any other text.  Repeated rows get one score each.
     """
-    measured = docs.select(key, statistics_column(text).alias("x")).checkpoint()
+    measured = docs.select(key, *keep, statistics_column(text).alias("x")).checkpoint()
     model = fit_quality(measured.where(learn).join(label_rows(labels, key, label), key).select("x", "y"))
 
     @pandas_udf("double")
     def scored(x: pd.Series) -> pd.Series:
         return pd.Series(model(np.stack(x)) if len(x) else [], dtype=float)
 
-    return measured.select(key, scored("x").alias(score))
+    return measured.select(key, *keep, scored("x").alias(score))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -166,8 +167,8 @@ def training_sentences(docs: DataFrame, marked: DataFrame, key: str, text: str,
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
                     label: str = "toxic", score: str = "score", documents: int = 3000,
-                    sentences: int = 15000) -> DataFrame:
-    """(key, score) for every document; higher means that label 1 is likelier.
+                    sentences: int = 15000, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, columns to ``keep``, score) for every document; higher means that label 1 is likelier.
 
     ``learn`` says by its key which labelled documents the model may learn from.  It learns from a
     bounded sample: at most ``documents`` documents and ``sentences`` sentences of each label.  Every
@@ -181,7 +182,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str
         sample = training_sentences(docs, marked, key, text, documents, sentences)
         weights = learn_weights(sample[1.0], sample[0.0])
     if weights is None:
-        return docs.select(key, F.lit(0.5 if not rows else rate).alias(score))
+        return docs.select(key, *keep, F.lit(0.5 if not rows else rate).alias(score))
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     @pandas_udf("double")
@@ -194,7 +195,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str
             out += [max(map(known.__getitem__, words), default=-2.0) for words in found]
         return pd.Series(out, dtype=float)
 
-    raw = docs.select(key, worst_word(text).alias("raw")).checkpoint()
+    raw = docs.select(key, *keep, worst_word(text).alias("raw")).checkpoint()
     seen = raw.join(marked, key)
     slope, offset = sigmoid_fit(*score_counts(seen, "raw", "y", -3.0, 5.0))
-    return raw.select(key, (1 / (1 + F.exp(-(F.col("raw") * slope + offset)))).alias(score))
+    return raw.select(key, *keep, (1 / (1 + F.exp(-(F.col("raw") * slope + offset)))).alias(score))
