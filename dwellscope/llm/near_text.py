@@ -2,8 +2,8 @@
 
 A text becomes its set of five-word shingles.  Texts with equal sets form a class, and only one of each
 class is compared.  The forest holds several tries of MinHash values; two texts are candidates if they
-share a long enough prefix in any trie.  The prefix starts at full depth and is shortened until texts at
-the similarity threshold meet with the target recall.  The nodes of a trie at one depth are what grouping
+share a long enough prefix in any trie.  Its length is the same for all texts: the longest with which texts at
+the similarity threshold meet with the target recall, by calculation.  The nodes of a trie at one depth are what grouping
 by the prefix gives, so no trie has to be stored.  Candidates are verified on their whole shingle sets.
 """
 

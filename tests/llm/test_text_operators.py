@@ -109,7 +109,8 @@ def near_texts() -> list:
     return texts
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("settings", [{}, {"recall": 0.99999}])
+def test_near_duplicates_equal_brute_force(spark, settings):
     texts = near_texts()
     sets = [frozenset(tuple(w[k:k + 5]) for k in range(max(len(w) - 4, 1))) if (w := (t or "").lower().split()) else frozenset()
             for t in texts]
@@ -120,7 +121,7 @@ def test_near_duplicates_equal_brute_force(spark):
         group = [min([group[i], *(group[j] for j in linked[i])]) for i in range(len(sets))]
     # Extra columns with the names used inside must not disturb.
     docs = spark.createDataFrame([(i, t, 0, 0) for i, t in enumerate(texts)], DOCS + ", id int, size int")
-    rows = {r.doc_id: r for r in near_duplicate_texts(docs, recall=0.99999).collect()}
+    rows = {r.doc_id: r for r in near_duplicate_texts(docs, **settings).collect()}
     assert len(rows) == len(texts)
     assert [(rows[i].n_links, rows[i].class_id, rows[i].kept) for i in range(len(texts))] == [
         (len(linked[i]), group[i], group[i] == i) for i in range(len(texts))]
