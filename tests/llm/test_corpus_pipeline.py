@@ -1,5 +1,6 @@
 """The stages from documents to token ids, on small made-up texts."""
 
+import hashlib
 import random
 
 import pytest
@@ -43,3 +44,11 @@ def test_one_of_several_equal_rows_stays(spark):
     docs = spark.createDataFrame([(None, one), (4, one), (3, one), (3, one), (3, other), (None, other), (None, "x")], DOCS)
     kept = corpus_pipeline.distinct_documents(spark, docs, "")
     assert sorted(kept.collect(), key=lambda r: r.text) == [(3, one), (3, other), (None, "x")]
+
+
+def test_token_ids_give_the_texts_back(spark):
+    texts = ["some words", "日本 é 😀\n", "", None]
+    docs = spark.createDataFrame([(i, "web", "en", t) for i, t in enumerate(texts)],
+                                 "doc_id long, source string, lang string, text string")
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.token_documents(spark, docs, "").collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
