@@ -28,6 +28,8 @@ STEPS = [(1, 1, 1), (2, 1, 1), (1, 2, 1), (1, 1, 2), (2, 2, 2)]
 DISCOUNT = 0.7
 #: Subsequences are hashed to this many cells.
 CELLS = 1 << 20
+#: Parts of a sentence that end at white space; only a longer word is cut.
+PIECES = r"(?s)\S(?:.{0,1998}\S)?(?!\S)|\S{2000}"
 #: Letters written apart, such as "a b c d", are read as one word.
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 START, END = "\x02", "\x03"
@@ -154,13 +156,16 @@ def learn_weights(toxic: list[str], clean: list[str], rounds: int = 6) -> np.nda
 
 def training_sentences(docs: DataFrame, marked: DataFrame, key: str, text: str, documents: int,
                        sentences: int) -> dict[float, list[str]]:
-    """At most ``sentences`` sentences of at most ``documents`` documents for each label, picked by hash."""
+    """At most ``sentences`` sentences of at most ``documents`` documents for each label, picked by hash.
+
+    A sentence of over 2000 characters counts as several, cut at white space.
+    """
     out = {}
     for y in (0.0, 1.0):
         picked = marked.where(F.col("y") == y).orderBy(F.xxhash64(key), key).limit(documents).select(key)
         found = (docs.join(F.broadcast(picked), key)
-                 .select(F.explode(F.split(text, r"[.!?\n]+")).alias("s")).where("length(trim(s)) > 0")
-                 .where("length(s) <= 2000").select(F.trim("s").alias("s")).distinct())
+                 .select(F.explode(F.split(text, r"[.!?\n]+")).alias("s"))
+                 .select(F.explode(F.regexp_extract_all("s", F.lit(PIECES), F.lit(0))).alias("s")).distinct())
         out[y] = [r.s for r in found.orderBy(F.xxhash64("s"), "s").limit(sentences).collect()]
     return out
 
@@ -171,8 +176,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str
     """(key, columns to ``keep``, score) for every document; higher means that label 1 is likelier.
 
     ``learn`` says by its key which labelled documents the model may learn from.  It learns from a
-    bounded sample: at most ``documents`` documents and ``sentences`` sentences of each label.  Every
-    text is scored whole.  Null and empty texts count as harmless.  Without documents of both labels
+    bounded sample: at most ``documents`` documents and ``sentences`` sentences of each label, where one of
+    over 2000 characters counts as several.  Every text is scored whole.  Null and empty texts count as
+    harmless.  Without documents of both labels
     every score is the share of label 1 (one half if there are no labels).
     """
     marked = label_rows(labels.where(learn), key, label).join(docs.select(key), key, "left_semi").checkpoint()

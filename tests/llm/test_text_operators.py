@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from dwellscope.llm import byte_bpe, near_text
+from dwellscope.llm import byte_bpe, near_text, toxicity
 from dwellscope.llm.labelled import hash_fold, isotonic
 from dwellscope.llm.license_texts import LICENSES
 from dwellscope.llm.licenses import license_notices
@@ -166,6 +166,15 @@ def test_classifiers_on_held_out_documents(spark, label, scorer):
     assert scorer(docs.where("false"), labels, fold != 1).count() == 0
 
 
+def test_long_sentences_are_learned_from_in_parts(spark):
+    words = [f"word{i}" for i in range(3000)] + ["x" * 4500, "end"]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "short one. another")], DOCS)
+    marked = spark.createDataFrame([(1, 1.0), (2, 0.0)], "doc_id long, y double")
+    sample = toxicity.training_sentences(docs, marked, "doc_id", "text", 10, 1000)
+    assert sorted(sample[0.0]) == ["another", "short one"] and max(map(len, sample[1.0])) <= 2000
+    assert set(words[:3000]) | {"end"} <= {w for s in sample[1.0] for w in s.split()}
+
+
 def test_isotonic_rates_never_fall():
     centres, rates = isotonic([0, 1, 2, 3], [10, 10, 10, 10], [0, 6, 4, 10])
     assert centres.tolist() == [0, 1.5, 3] and (rates[1:] >= rates[:-1]).all() and rates[1] == 11 / 22
