@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import encode_documents
+from .hard_negatives import hard_negatives
 from .labelled import hash_fold
 from .license_texts import LICENSES
 from .licenses import license_notices
 from .mixing import rising_weights, with_draws, word_count
 from .near_text import near_duplicate_texts
 from .near_vectors import near_duplicate_vectors
+from .phrases import collocations
 from .quality import quality_scores
+from .repeats import without_repeats
 from .shards import byte_shards
 from .top_k import top_k
 from .toxicity import toxicity_scores
@@ -87,3 +90,20 @@ def encoded_documents(spark: SparkSession, folder: str, ranks_path: str | None =
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh row counts as mislabelled by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes or more that occur elsewhere."""
+    return without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(table(spark, folder, "documents"))
