@@ -22,11 +22,11 @@ from pyspark.sql.functions import pandas_udf
 FACTOR = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
 #: Texts are measured in pieces of this many bytes.
-PIECE = 1 << 20
+PIECE = 1 << 19
 #: A block holds this many windows at most, which bounds its length.
 WINDOWS = 512
 #: So many different blocks are compared in one task; where more meet, they are dealt out again.
-CROWD = 5000
+CROWD = 1500
 
 
 def powers(factor: int) -> np.ndarray:
@@ -157,29 +157,29 @@ def maximal_repeats(blocks: list[bytes], copies: np.ndarray, least: int) -> Iter
 
 def _block_repeats(least: int):
     """The reader of sorted blocks (meet, content, copies, block): maximal repeats of all that meet."""
-    def found(held: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(held, ignore_index=True).drop_duplicates(["meet", "content"], ignore_index=True)
+    def found(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["meet", "content"], ignore_index=True)
         out = pd.DataFrame(maximal_repeats(rows.block.tolist(), rows.copies.to_numpy(), least),
                            columns=["repeat", "n_bytes", "own", "at"])
         return pd.DataFrame({"meet": rows.meet.to_numpy()[out.own], "content": rows.content.to_numpy()[out.own],
                              "at": out["at"], "n_bytes": out.n_bytes, "repeat": out["repeat"]})
 
     def scan(batches):
-        held, size = [], 0
+        rest = None
         for batch in batches:
-            if not len(batch):
-                continue
-            turns = np.r_[0, np.flatnonzero(np.diff(batch.meet.to_numpy())) + 1, len(batch)]
-            weight = np.r_[0, np.cumsum(batch.block.map(len).to_numpy())]
-            for a, b in zip(turns[:-1], turns[1:]):
-                new = not held or held[-1].meet.iat[-1] != batch.meet.iat[a]
-                if held and new and size + weight[b] - weight[a] > PIECE:
-                    yield found(held)
-                    held, size = [], 0
-                held.append(batch.iloc[a:b])
-                size += weight[b] - weight[a]
-        if held:
-            yield found(held)
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            turns = np.flatnonzero(np.diff(rows.meet.to_numpy())) + 1
+            weight = np.cumsum(rows.block.map(len).to_numpy())
+            start = 0
+            while len(turns) and turns[-1] > start:
+                # As many whole groups as fit a piece, one at least.
+                fit = np.searchsorted(weight[turns - 1], PIECE + (weight[start - 1] if start else 0), "right") - 1
+                end = int(turns[max(fit, np.searchsorted(turns, start, "right"))])
+                yield found(rows.iloc[start:end])
+                start = end
+            rest = rows.iloc[start:]
+        if rest is not None and len(rest):
+            yield found(rest)
 
     return scan
 
@@ -256,22 +256,24 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     found = repeats_in(rows.select("ref", F.lit(1).cast("long").alias("copies"), "data"), least, (gram, (gram + least) // 2, least))
     # One stretch for each place, the longest.
     spans = (found.groupBy("ref", "start").agg(F.max("n_bytes").alias("size")).groupBy("ref")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("spans")))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("spans"))
+             .select("ref", "spans.start", "spans.size"))
 
     @pandas_udf("struct<n_removed: long, n_spans: long, kept: binary>")
-    def removed(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def removed(data: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
         out = []
-        for whole, found in zip(data, spans):
-            kept, done, count = [], 0, 0
-            for start, size in ((s["start"], s["size"]) for s in (found if found is not None else ())):
-                if start > done or not count:
-                    kept.append(whole[done:start])
-                    count += 1
-                done = max(done, start + size)
-            kept = b"".join(kept) + whole[done:]
-            out.append((len(whole) - len(kept), count, kept))
+        for whole, start, size in zip(data, starts, sizes):
+            if start is None:
+                out.append((0, 0, whole))
+                continue
+            # A stretch begins where a passage starts behind all bytes covered so far.
+            reach = np.maximum.accumulate(start + size)
+            opens = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]])
+            ends = np.r_[reach[opens[1:] - 1], reach[-1]]
+            kept = b"".join(whole[a:b] for a, b in zip([0, *ends], [*start[opens], len(whole)]))
+            out.append((len(whole) - len(kept), len(opens), kept))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
     return (rows.join(spans, "ref", "left").select("key", F.octet_length("data").cast("long").alias("n_bytes"),
-                                                   removed("data", "spans").alias("r"))
+                                                   removed("data", "start", "size").alias("r"))
             .select(F.col("key").alias(key), "n_bytes", "r.*"))
