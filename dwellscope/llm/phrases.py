@@ -3,7 +3,7 @@
 A sample of the texts proposes phrases.  One pass over all texts counts the proposed phrases and their
 negative border: phrases that were not proposed, though all their parts were.  If one of the border turns
 out to be frequent, longer phrases may be as well, so further passes count what it opens up, until nothing new
-is frequent.  Passes count by hash, which can only count too much; a last pass counts what is left by its words.
+is frequent.  Phrases are counted by hashes of 61 bits, and a last pass finds the words of the frequent ones.
 Which phrases are proposed is known to tasks through a filter of fixed size, and a phrase that it lets through
 by mistake is only counted in vain.
 """
@@ -36,7 +36,8 @@ class Words:
     """The words of texts in one language, and hashes of all phrases of up to ``LONGEST`` words."""
 
     def __init__(self, texts: list[str | None], lang: str):
-        self.data = "\n".join([t or "" for t in texts]).encode("utf-8", "replace").lower()
+        parts = [(t or "").encode("utf-8", "replace").lower() for t in texts]
+        self.data = b"\n".join(parts)
         data = np.frombuffer(self.data, np.uint8)
         kinds = KINDS[data]
         edge = np.diff(np.r_[False, kinds == 0, False].astype(np.int8))
@@ -45,6 +46,9 @@ class Words:
         if not len(self.start):
             return
         piece = np.cumsum(kinds == 2)[self.start]
+        # Texts fall into 256 spots by hash; a phrase is named from the texts of one spot.
+        own = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), self.start, "right")
+        self.spot = np.array([xxhash.xxh3_64_intdigest(p) & 255 for p in parts], np.uint64)[own]
         # How far each byte lies behind the start of the word before it.
         opens = np.r_[0, self.start]
         place = np.arange(len(data)) - np.repeat(opens, np.diff(np.r_[opens, len(data)]))
@@ -100,7 +104,10 @@ def by_language(batches, size: int = 2_000_000):
 
 
 def counted(texts: DataFrame, known: np.ndarray, before: np.ndarray | None, sizes: range) -> DataFrame:
-    """(h, n): occurrences of phrases of these ``sizes`` that ``known`` opens and the filter ``before`` did not."""
+    """(h, n, spot) for phrases of these ``sizes`` that ``known`` opens and the filter ``before`` did not.
+
+    ``n`` is how often a phrase occurs, and ``spot`` is one that some text with it falls into.
+    """
     spark = texts.sparkSession.sparkContext
     shared = spark.broadcast((known, before))
 
@@ -110,28 +117,37 @@ def counted(texts: DataFrame, known: np.ndarray, before: np.ndarray | None, size
             take = words.open_phrases(new)
             if old is not None:
                 take = [a & ~b for a, b in zip(take, words.open_phrases(old))]
-            found = [words.hashes[n - 1][take[n - 1]] for n in sizes if take]
-            h, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pd.DataFrame({"h": h.view(np.int64), "n": n})
+            if not take:
+                continue
+            at = [np.flatnonzero(take[n - 1]) for n in sizes]
+            h, first, n = np.unique(np.concatenate([words.hashes[n - 1][i] for n, i in zip(sizes, at)]),
+                                    return_index=True, return_counts=True)
+            yield pd.DataFrame({"h": h.view(np.int64), "n": n, "spot": words.spot[np.concatenate(at)[first]].astype(np.int64)})
 
-    return texts.mapInPandas(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
+    return texts.mapInPandas(count, "h long, n long, spot long").groupBy("h").agg(F.sum("n").alias("n"), F.min("spot").alias("spot"))
 
 
-def named(texts: DataFrame, known: np.ndarray) -> DataFrame:
-    """(lang, phrase, words, n) for phrases in the filter ``known``; a null phrase counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+def named(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(lang, phrase, words, n) for the phrases ``frequent`` (h, n, spot); a null phrase counts all words."""
+    at_spot = F.col("h").bitwiseXOR(F.shiftleft("spot", 56))
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (filter_of(frequent), filter_of(frequent.select(at_spot.alias("h")))))
 
     def name(batches):
+        known, spots = shared.value
         for lang, words in by_language(batches):
-            rows = [(lang, None, 0, len(words.start))]
-            for n, (h, take) in enumerate(zip(words.hashes, words.open_phrases(shared.value)), 1):
-                at = np.flatnonzero(take & passes(h, shared.value))
-                _, first, count = np.unique(h[at], return_index=True, return_counts=True)
-                rows += [(lang, words.text(i, n), n, c) for i, c in zip(at[first].tolist(), count.tolist())]
-            yield pd.DataFrame(rows, columns=["lang", "phrase", "words", "n"])
+            rows = [(0, lang, None, 0, len(words.start))]
+            for n, (h, take) in enumerate(zip(words.hashes, words.open_phrases(known)), 1):
+                at = np.flatnonzero(take)
+                at = at[passes(h[at] ^ (words.spot[at] << np.uint64(56)), spots) & passes(h[at], known)]
+                found, first = np.unique(h[at], return_index=True)
+                rows += [(own, lang, words.text(i, n), n, 0) for own, i in zip(found.view(np.int64).tolist(), at[first].tolist())]
+            yield pd.DataFrame(rows, columns=["h", "lang", "phrase", "words", "n"])
 
-    return (texts.mapInPandas(name, "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+    rows = texts.mapInPandas(name, "h long, lang string, phrase string, words int, n long").checkpoint()
+    names = rows.where("phrase is not null").groupBy("h").agg(F.min(F.struct("lang", "phrase", "words")).alias("name"))
+    total = rows.where("phrase is null").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return names.join(frequent, "h").select("name.*", "n").union(total)
 
 
 def frequent_phrases(texts: DataFrame, least: int, share: int) -> DataFrame:
@@ -152,7 +168,7 @@ def frequent_phrases(texts: DataFrame, least: int, share: int) -> DataFrame:
             break
         news = counted(texts, more, known, range(2, LONGEST + 1)).where(F.col("n") >= least).checkpoint()
         frequent, known = frequent.union(news), more
-    return named(texts, filter_of(frequent)).where((F.col("n") >= least) | F.isnull("phrase"))
+    return named(texts, frequent)
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, top: int = 2000,

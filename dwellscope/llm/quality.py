@@ -114,6 +114,23 @@ def fit_quality(labelled: DataFrame, ridge: float = 1e-3):
     return lambda x: np.interp(model.raw(x), centres, rates)
 
 
+def quality_model(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
+                  label: str = "quality"):
+    """A function from a text column to a score column: the scores of :func:`quality_scores`.
+
+    Fitting measures the labelled rows once, and texts can be scored where they are read.
+    """
+    seen = (docs.where(learn).select(key, statistics_column(text).alias("x")).join(label_rows(labels, key, label), key)
+            .select("x", "y").checkpoint())
+    model = fit_quality(seen)
+
+    @pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series(model(np.array([text_statistics(t) for t in texts])) if len(texts) else [], dtype=float)
+
+    return scored
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
                    label: str = "quality", score: str = "score", keep: Sequence[str] = ()) -> DataFrame:
     """(key, columns to ``keep``, score) for every document; higher means that label 1 is likelier.

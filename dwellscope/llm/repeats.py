@@ -99,29 +99,35 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return n - (other.bit_length() + 7) // 8
 
 
-def interval_tree(suffixes: list[tuple[bytes, int]], least: int) -> Iterator[tuple[int, int, int]]:
-    """(length, first, last) of every maximal repeat among sorted suffixes (text, byte before it).
+def interval_tree(suffixes: list[tuple[bytes, int]], least: int) -> Iterator[tuple[int, int, list[int]]]:
+    """(length, length of the repeat around it or 0, places) of every maximal repeat among sorted suffixes.
 
-    A stack holds the open intervals of the common-prefix tree.  The byte before is -1 where it counts as
-    different from all others; an interval has that value once its suffixes differ to the left.
+    A suffix is (text, byte before it).  A stack holds the open intervals of the common-prefix tree.  The byte
+    before is -1 where it counts as different from all others; an interval has that value once its suffixes
+    differ to the left.  Places are listed at the longest repeat that begins there, and one at least for each.
     """
-    stack: list[list[int]] = []
+    stack: list[list] = []
     for i, (text, left) in enumerate(suffixes):
         shared = common_prefix(text, suffixes[i + 1][0]) if i + 1 < len(suffixes) else 0
-        first = i
+        places = [i]
         while stack and stack[-1][0] > shared:
-            length, first, other = stack.pop()
+            length, other, before = stack.pop()
             left = left if left == other else -1
+            before += places
+            places = before
             if left < 0:
-                yield length, first, i
+                around = max(shared, stack[-1][0] if stack else 0)
+                yield length, around if around >= least else 0, places or [i]
+                places = []
         if stack and stack[-1][0] == shared:
-            stack[-1][2] = left if left == stack[-1][2] else -1
+            stack[-1][1] = left if left == stack[-1][1] else -1
+            stack[-1][2] += places
         elif shared >= least:
-            stack.append([shared, first, left])
+            stack.append([shared, left, places])
 
 
-def maximal_repeats(blocks: list[bytes], copies: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int]]:
-    """(repeat, its length, number of the block, offset) of all occurrences of maximal repeats in blocks.
+def maximal_repeats(blocks: list[bytes], copies: np.ndarray, least: int) -> Iterator[tuple]:
+    """(repeat, its length, the repeat around it, number of the block, offset) of maximal repeats in blocks.
 
     Only suffixes whose first ``least`` bytes occur again, not always after the same byte, are sorted: the
     others begin no maximal repeat.  A block with copies is listed twice, since it repeats as a whole.
@@ -149,10 +155,11 @@ def maximal_repeats(blocks: list[bytes], copies: np.ndarray, least: int) -> Iter
             row = blocks[own][offset:], int(left[k]), own, offset
             rows += [row, row] if offset == 0 and copies[own] > 1 else [row]
         rows.sort()
-        for length, a, b in interval_tree([r[:2] for r in rows], least):
-            name = xxhash.xxh3_64_intdigest(rows[a][0][:length]) - (1 << 63)
-            for own, offset in {r[2:] for r in rows[a:b + 1]}:
-                yield name, length, own, offset
+        name = lambda i, length: xxhash.xxh3_64_intdigest(rows[i][0][:length]) - (1 << 63) if length else None
+        for length, around, places in interval_tree([r[:2] for r in rows], least):
+            repeat, outer = name(places[0], length), name(places[0], around)
+            for own, offset in {rows[i][2:] for i in places}:
+                yield repeat, length, outer, own, offset
 
 
 def _block_repeats(least: int):
@@ -160,9 +167,10 @@ def _block_repeats(least: int):
     def found(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["meet", "content"], ignore_index=True)
         out = pd.DataFrame(maximal_repeats(rows.block.tolist(), rows.copies.to_numpy(), least),
-                           columns=["repeat", "n_bytes", "own", "at"])
+                           columns=["repeat", "n_bytes", "around", "own", "at"]).astype({"around": "Int64"})
         return pd.DataFrame({"meet": rows.meet.to_numpy()[out.own], "content": rows.content.to_numpy()[out.own],
-                             "at": out["at"], "n_bytes": out.n_bytes, "repeat": out["repeat"]})
+                             "at": out["at"], "n_bytes": out.n_bytes, "repeat": out["repeat"],
+                             "around": out.around})
 
     def scan(batches):
         rest = None
@@ -185,7 +193,7 @@ def _block_repeats(least: int):
 
 
 def repeats_in(texts: DataFrame, least: int, grams: tuple[int, ...], crowd: int = CROWD) -> DataFrame:
-    """(ref, start, n_bytes, repeat) of all occurrences of repeats in ``texts`` (ref, copies, data).
+    """(ref, start, n_bytes, repeat, around) of all occurrences of repeats in ``texts`` (ref, copies, data).
 
     Blocks meet by the first of ``grams``.  Those that meet too many others are texts of their own for the
     next, longer one.  The last is ``least``: then only equal windows meet.
@@ -214,12 +222,12 @@ def repeats_in(texts: DataFrame, least: int, grams: tuple[int, ...], crowd: int
         blocks = blocks.checkpoint()
         again = blocks.join(crowded, "meet", "left_semi").withColumn("ref", F.xxhash64(*keys))
         inner = repeats_in(again.select("ref", "copies", F.col("block").alias("data")), least, grams[1:], crowd)
-        found = [inner.join(again.select("ref", *keys), "ref").select(*keys, F.col("start").alias("at"), "n_bytes", "repeat")]
+        found = [inner.join(again.select("ref", *keys), "ref").select(*keys, F.col("start").alias("at"), "n_bytes", "repeat", "around")]
         blocks = blocks.join(crowded, "meet", "left_anti")
     found.append(blocks.repartition("meet").sortWithinPartitions(*keys).mapInPandas(
-        _block_repeats(least), "meet long, content long, at int, n_bytes int, repeat long"))
+        _block_repeats(least), "meet long, content long, at int, n_bytes int, repeat long, around long"))
     found = found[0] if len(found) == 1 else found[0].unionByName(found[1])
-    return met.join(found, keys).select("ref", (F.col("start") + F.col("at")).alias("start"), "n_bytes", "repeat")
+    return met.join(found, keys).select("ref", (F.col("start") + F.col("at")).alias("start"), "n_bytes", "repeat", "around")
 
 
 def referred(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -230,10 +238,13 @@ def referred(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 200,
                       gram: int = 32) -> DataFrame:
-    """(repeat, n_bytes, key, start): every occurrence of every passage of ``least`` bytes or more that repeats.
+    """(repeat, n_bytes, around, key, start): passages of ``least`` bytes or more that repeat, and all their places.
 
     Places and sizes are in bytes of UTF-8; ``repeat`` is the same for all occurrences of a passage, and they
-    may lie in one text.  No occurrence crosses texts.  A passage longer than about 250 bytes comes as several that
+    may lie in one text.  No occurrence crosses texts.  A place is listed at the longest passage that begins there;
+    ``around`` names the next shorter one, which all places of the longer passage share.  So a passage occurs at
+    its own places and at those of the passages that name it, and the list grows with the texts, not with
+    the pairs in them.  A passage longer than about 250 bytes comes as several that
     overlap, since a task sees blocks of texts; together they cover exactly the bytes that a string of
     ``least`` bytes with a second occurrence covers.  Null texts count as empty.  Rows may repeat, and keys may
     be null: each row is a text of its own, and the occurrences of equal rows are listed once for each of them.
@@ -241,7 +252,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = referred(docs, key, text)
     found = repeats_in(rows.select("ref", F.lit(1).cast("long").alias("copies"), "data"), least, (gram, (gram + least) // 2, least))
     return found.distinct().join(rows.select("ref", "key"), "ref").select(
-        "repeat", "n_bytes", F.col("key").alias(key), "start")
+        "repeat", "n_bytes", "around", F.col("key").alias(key), "start")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 200,

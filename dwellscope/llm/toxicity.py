@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -154,6 +153,11 @@ def learn_weights(toxic: list[str], clean: list[str], rounds: int = 6) -> np.nda
     return weights
 
 
+def sampled(marked: DataFrame, key: str, y: float, documents: int) -> DataFrame:
+    """At most ``documents`` documents with label ``y``, picked by hash."""
+    return marked.where(F.col("y") == y).orderBy(F.xxhash64(key), key).limit(documents)
+
+
 def training_sentences(docs: DataFrame, marked: DataFrame, key: str, text: str, documents: int,
                        sentences: int) -> dict[float, list[str]]:
     """At most ``sentences`` sentences of at most ``documents`` documents for each label, picked by hash.
@@ -162,24 +166,22 @@ def training_sentences(docs: DataFrame, marked: DataFrame, key: str, text: str,
     """
     out = {}
     for y in (0.0, 1.0):
-        picked = marked.where(F.col("y") == y).orderBy(F.xxhash64(key), key).limit(documents).select(key)
-        found = (docs.join(F.broadcast(picked), key)
+        found = (docs.join(F.broadcast(sampled(marked, key, y, documents).select(key)), key)
                  .select(F.explode(F.split(text, r"[.!?\n]+")).alias("s"))
                  .select(F.explode(F.regexp_extract_all("s", F.lit(PIECES), F.lit(0))).alias("s")).distinct())
         out[y] = [r.s for r in found.orderBy(F.xxhash64("s"), "s").limit(sentences).collect()]
     return out
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-                    label: str = "toxic", score: str = "score", documents: int = 3000,
-                    sentences: int = 15000, keep: Sequence[str] = ()) -> DataFrame:
-    """(key, columns to ``keep``, score) for every document; higher means that label 1 is likelier.
+def toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
+                   label: str = "toxic", documents: int = 3000, sentences: int = 15000):
+    """A function from a text column to a score column; higher means that label 1 is likelier.
 
     ``learn`` says by its key which labelled documents the model may learn from.  It learns from a
     bounded sample: at most ``documents`` documents and ``sentences`` sentences of each label, where one of
-    over 2000 characters counts as several.  Every text is scored whole.  Null and empty texts count as
-    harmless.  Without documents of both labels
-    every score is the share of label 1 (one half if there are no labels).
+    over 2000 characters counts as several.  The scores of the same documents are turned into probabilities.  Every text
+    is scored whole; null and empty texts count as harmless.  Without documents of both labels every score is
+    the share of label 1 (one half if there are no labels).
     """
     marked = label_rows(labels.where(learn), key, label).join(docs.select(key), key, "left_semi").checkpoint()
     rows, rate = marked.agg(F.count("*"), F.avg("y")).first()
@@ -188,7 +190,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str
         sample = training_sentences(docs, marked, key, text, documents, sentences)
         weights = learn_weights(sample[1.0], sample[0.0])
     if weights is None:
-        return docs.select(key, *keep, F.lit(0.5 if not rows else rate).alias(score))
+        return lambda text: F.lit(0.5 if not rows else rate)
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     @pandas_udf("double")
@@ -201,7 +203,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str
             out += [max(map(known.__getitem__, words), default=-2.0) for words in found]
         return pd.Series(out, dtype=float)
 
-    raw = docs.select(key, *keep, worst_word(text).alias("raw")).checkpoint()
-    seen = raw.join(marked, key)
+    picked = sampled(marked, key, 0.0, documents).union(sampled(marked, key, 1.0, documents))
+    seen = docs.join(F.broadcast(picked), key).select(worst_word(text).alias("raw"), "y").checkpoint()
     slope, offset = sigmoid_fit(*score_counts(seen, "raw", "y", -3.0, 5.0))
-    return raw.select(key, *keep, (1 / (1 + F.exp(-(F.col("raw") * slope + offset)))).alias(score))
+    # The sample may hold a larger share of label 1 than all labelled documents do.
+    toxic, clean = rate * rows, (1 - rate) * rows
+    offset += np.log(toxic / min(toxic, documents)) - np.log(clean / min(clean, documents))
+    return lambda text: 1 / (1 + F.exp(-(worst_word(text) * float(slope) + float(offset))))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
+                    score: str = "score", **options) -> DataFrame:
+    """(key, score) for every document, by :func:`toxicity_model`, whose options it takes."""
+    model = toxicity_model(docs, labels, learn, key, text, **options)
+    return docs.select(key, model(text).alias(score))

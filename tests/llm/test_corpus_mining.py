@@ -60,13 +60,17 @@ def test_every_occurrence_of_a_passage_is_listed(spark):
     docs = spark.createDataFrame([*enumerate(texts), (None, "null keys are texts of their own, and equal rows repeat"),
                                   (None, "null keys are texts of their own, and equal rows repeat")], "doc_id long, text string")
     rows = repeated_passages(docs, least=30, gram=8).collect()
-    groups = {}
+    groups, around = {}, {r.repeat: r.around for r in rows}
     for r in rows:
-        groups.setdefault(r.repeat, []).append(r)
-    for same in groups.values():
-        strings = {texts[r.doc_id][r.start:r.start + r.n_bytes] for r in same if r.doc_id is not None}
+        repeat = r.repeat
+        while repeat is not None:
+            groups.setdefault(repeat, []).append(r)
+            repeat = around[repeat]
+    size = {r.repeat: r.n_bytes for r in rows}
+    for repeat, same in groups.items():
+        strings = {texts[r.doc_id][r.start:r.start + size[repeat]] for r in same if r.doc_id is not None}
         assert len(same) > 1 and len(strings) <= 1
-    shared = [sorted(r.doc_id for r in same) for same in groups.values() if same[0].doc_id is not None]
+    shared = [sorted({r.doc_id for r in same}) for same in groups.values() if same[0].doc_id is not None]
     assert [0, 1, 2] in shared and all(set(ids) <= {0, 1, 2} for ids in shared)
     assert any(r.doc_id is None for r in rows)
 
