@@ -14,8 +14,8 @@ from dwellscope.llm.byte_bpe import encode_documents
 from dwellscope.llm.labelled import hash_fold
 from dwellscope.llm.mixing import mixed, rising_weights, word_count
 from dwellscope.llm.near_text import near_duplicate_texts
-from dwellscope.llm.quality import quality_scores
-from dwellscope.llm.toxicity import toxicity_scores
+from dwellscope.llm.quality import quality_model
+from dwellscope.llm.toxicity import toxicity_model
 from dwellscope.session import new_work_dir
 
 
@@ -31,19 +31,17 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of low quality."""
+    """Drops documents of low quality.  Every row is judged by its own text; a null text counts as empty."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = numbered(spark, docs)
-    scores = quality_scores(rows, labels, hash_fold("doc_id", 5) != 0, keep=[ROW])
-    return rows.join(scores.where("score < 0.3").select(ROW), ROW, "left_anti").select(docs.columns)
+    score = quality_model(docs, labels, hash_fold("doc_id", 5) != 0)
+    return docs.where(score("text") >= 0.3)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops toxic documents."""
+    """Drops toxic documents.  Every row is judged by its own text; null and empty texts are harmless."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = numbered(spark, docs)
-    scores = toxicity_scores(rows, labels, hash_fold("doc_id", 3) != 1, keep=[ROW])
-    return rows.join(scores.where("score >= 0.7").select(ROW), ROW, "left_anti").select(docs.columns)
+    score = toxicity_model(docs, labels, hash_fold("doc_id", 3) != 1)
+    return docs.where(score("text") < 0.7)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
