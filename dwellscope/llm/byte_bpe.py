@@ -10,6 +10,7 @@ however long it is, and the result equals merging by rank.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections import defaultdict
 from functools import lru_cache
@@ -196,22 +197,29 @@ def _bpe_udf(spark, ranks_path: str, pattern: str, returned: str, work):
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids",
-                     count: str = "n_tokens", decoded: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+                     count: str = "n_tokens", decoded: str | None = None, digest: str | None = None,
+                     pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
     ``count`` is the number of ids.  With ``decoded``, a column of that name holds the bytes that the ids
-    decode to, for checking.  A null text counts as empty and has no ids.  Every other column is kept;
+    decode to, for checking; with ``digest``, one holds only their SHA-256 in hexadecimal, which takes workers less
+    memory.  A null text counts as empty and has no ids.  Every other column is kept;
     columns already named like the new ones are replaced.
     """
     def work(bpe: ByteBpe, texts: pd.Series) -> pd.DataFrame:
         rows = [bpe.encode(t or "") for t in texts]
         out = {"ids": rows} | ({"decoded": [bpe.decode(r) for r in rows]} if decoded else {})
+        if digest:
+            out["digest"] = [hashlib.sha256(bpe.decode(r)).hexdigest() for r in rows]
         return pd.DataFrame(out, dtype=object)
 
-    udf = _bpe_udf(docs.sparkSession, ranks_path, pattern, f"struct<ids: binary{', decoded: binary' * bool(decoded)}>", work)
+    udf = _bpe_udf(docs.sparkSession, ranks_path, pattern, 
+                   f"struct<ids: binary{', decoded: binary' * bool(decoded)}{', digest: string' * bool(digest)}>", work)
     out = docs.withColumn("_bpe", udf(text)).withColumn(ids, F.col("_bpe.ids"))
     if decoded:
         out = out.withColumn(decoded, F.col("_bpe.decoded"))
+    if digest:
+        out = out.withColumn(digest, F.col("_bpe.digest"))
     return out.withColumn(count, (F.length("_bpe.ids") / 4).cast("long")).drop("_bpe")
 
 

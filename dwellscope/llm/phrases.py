@@ -23,8 +23,8 @@ BYTES = np.random.default_rng(4).integers(1 << 63, size=256, dtype=np.uint64)
 KINDS = np.zeros(256, np.uint8)
 KINDS[[9, 32]] = 1
 KINDS[list(b".,;:!?\n\x0b\x0c\r")] = 2
-#: The filter has a bit for every value of a hash's first 27 bits: 16 MB.
-FILTER_BITS = 27
+#: The filter has a bit for every value of a hash's first 25 bits: 4 MB.
+FILTER_BITS = 25
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -82,7 +82,7 @@ def passes(h: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def filter_of(phrases: DataFrame) -> np.ndarray:
-    """The filter that lets the hashes ``h`` through; at most 4096 rows of 4 KB reach the caller."""
+    """The filter that lets the hashes ``h`` through; at most 1024 rows of 4 KB reach the caller."""
     cell = F.shiftrightunsigned("h", 64 - FILTER_BITS)
     rows = phrases.groupBy(F.shiftright(cell, 15).alias("part")).agg(
         F.bitmap_construct_agg(cell % 32768).alias("bits")).collect()

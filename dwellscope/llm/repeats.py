@@ -26,7 +26,7 @@ PIECE = 1 << 19
 #: A block holds this many windows at most, which bounds its length.
 WINDOWS = 512
 #: So many different blocks are compared in one task; where more meet, they are dealt out again.
-CROWD = 1500
+CROWD = 5000
 
 
 def powers(factor: int) -> np.ndarray:
