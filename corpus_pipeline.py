@@ -60,8 +60,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def token_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encodes every document; the digest of what its ids decode to is that of its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return encode_documents(docs, path, decoded="decoded").select(
-        "doc_id", "source", "lang", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_documents(docs, path, digest="decoded_sha256").select(
+        "doc_id", "source", "lang", "n_tokens", "token_ids", "decoded_sha256")
 
 
 STAGES = [("quality classifier", good_documents), ("toxicity", harmless_documents),
