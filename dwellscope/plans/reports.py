@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, approx, cases, distributions, dwell, forecast, geofence, movement
-from ..operators import discovery, overlap, presence, quality, readings, routes
+from ..operators import companions, discovery, overlap, presence, quality, readings, routes
 from ..sources import tables
 from .folder import TableFolder
 
@@ -359,3 +359,8 @@ def arrival_forecast(spark: SparkSession, folder: str, cut=datetime(2026, 3, 14)
     t = _f(spark, folder)
     arrivals = forecast.hourly_first_arrivals(routes.first_seen_per_area(t.pings(), t.areas()))
     return forecast.arrival_forecast(arrivals, cut, horizon_hours)
+
+
+def co_travel_groups(spark: SparkSession, folder: str, shared: int = 10) -> DataFrame:
+    t = _f(spark, folder)
+    return companions.co_travel_groups(t.pings(), t.areas(), ZONE_SET, shared)
