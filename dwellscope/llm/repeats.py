@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ..session import new_work_dir
+
 FACTOR = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
 #: Texts are measured in pieces of this many bytes.
@@ -192,6 +194,13 @@ def _block_repeats(least: int):
     return scan
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: packed, where a checkpoint is not."""
+    path = new_work_dir(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def repeats_in(texts: DataFrame, least: int, grams: tuple[int, ...], crowd: int = CROWD) -> DataFrame:
     """(ref, start, n_bytes, repeat, around) of all occurrences of repeats in ``texts`` (ref, copies, data).
 
@@ -208,9 +217,9 @@ def repeats_in(texts: DataFrame, least: int, grams: tuple[int, ...], crowd: int
 
     places = texts.mapInPandas(cut, "ref long, copies long, start int, size int, meet long, content long")
     often = places.groupBy("meet").agg(F.sum("copies").alias("n")).where("n > 1").select("meet")
-    met = places.join(often, "meet", "left_semi").checkpoint()
-    classes = met.groupBy("meet", "content").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("ref", "start", "size")).alias("first")).checkpoint()
+    met = stored(places.join(often, "meet", "left_semi"))
+    classes = stored(met.groupBy("meet", "content").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("ref", "start", "size")).alias("first")))
     cuts = classes.groupBy("first.ref").agg(F.collect_list(
         F.struct("meet", "content", "copies", "first.start", "first.size")).alias("cuts"))
     blocks = texts.join(cuts, "ref").select(F.inline(F.transform("cuts", lambda x: F.struct(
