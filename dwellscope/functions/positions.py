@@ -39,11 +39,12 @@ def _decimal(c: Column) -> Column:
 def whole_json(text: Column, kind: str, options: dict[str, str]) -> Column:
     """``text`` parsed as a value of type ``kind``; NULL unless all of it is one such JSON value.
 
-    It is parsed as one field of a larger object whose last field has to be there,
-    so that anything after the value makes the text unreadable.
+    It is parsed as one field of a larger object whose last field has to be there, and as the only item
+    of a list, so that anything after the value makes the text unreadable.
     """
     s = F.from_json(F.concat(F.lit('{"value": '), text, F.lit(', "end": 1}')), f"value {kind}, end int", options)
-    return F.when(s.getField("end") == 1, s.getField("value"))
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", options)) == 1
+    return F.when((s.getField("end") == 1) & alone, s.getField("value"))
 
 
 def _decimals(s: Column) -> Column:

@@ -61,6 +61,9 @@ def candidate_pairs(boxes: DataFrame, grid: int = GRID) -> DataFrame:
 
 def _measure(pdf: pd.DataFrame) -> pd.DataFrame:
     rows = {r.side: [(v["x"], v["y"]) for v in r.vertices] for r in pdf.itertuples()}
+    # Measured from a corner of the pair, so that its place on the plan costs no precision.
+    x0, y0 = (min(v[i] for side in rows.values() for v in side) for i in (0, 1))
+    rows = {side: [(x - x0, y - y0) for x, y in outline] for side, outline in rows.items()}
     s = shared_surface(rows["a"], rows["b"])
     # Outlines that only touch share no surface, up to rounding at their size.
     widest = max(abs(c) for side in rows.values() for v in side for c in v)

@@ -14,6 +14,8 @@ neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,9 +78,14 @@ def ping_ingest(pings: DataFrame, docs: DataFrame, clean_path: str, quarantine_p
 
 def start_ingest(pings_stream: DataFrame, docs_stream: DataFrame, clean_path: str,
                  quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Continuous load: every micro-batch is added like a batch load."""
+    """Continuous load: every micro-batch is added like a batch load.
+
+    Its rejects are kept under a number made of the stream's checkpoint folder and the batch, so they replace
+    neither those of other streams nor those of batch loads.
+    """
+    stream = (zlib.crc32(checkpoint.encode()) & 0x7FFFFFFF | 1) << 32
     w = (tagged(pings_stream, docs_stream).writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: load_batch(df, clean_path, quarantine_path, batch_id)))
+         .foreachBatch(lambda df, batch_id: load_batch(df, clean_path, quarantine_path, stream + batch_id)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -3,7 +3,9 @@
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dwellscope.functions.geometry import decode_vertices
 from dwellscope.functions.positions import position_xy
 from dwellscope.operators.geofence import resolve_route
 from dwellscope.operators.quality import area_validation
@@ -103,3 +105,13 @@ def test_only_whole_decimal_positions_are_read(spark):
     x, y = position_xy(df.p, T.StringType())
     got = [(r.x, r.y) for r in df.orderBy("id").select(x.alias("x"), y.alias("y")).collect()]
     assert got[:2] == [(None, None)] * 2 and got[2][0] == 10 and got[2][1] != got[2][1] and got[3] == (1.5, -2)
+
+
+def test_text_after_a_value_makes_it_unreadable(spark):
+    """Text made up for the test: each holds more than one value."""
+    texts = ["{'X': '1', 'Y': '2'}, 'junk': 3", '{"X": 1, "Y": 2} {"X": 1, "Y": 2}', '{"X": 1, "Y": 2}']
+    x, _ = position_xy(F.col("value"), T.StringType())
+    assert [r.x for r in spark.createDataFrame(texts, "string").select(x.alias("x")).collect()] == [None, None, 1.0]
+    outlines = ['[{"lat":1,"lng":2}], "junk": 3', '[{"lat":1,"lng":2}]', "[]"]
+    found = spark.createDataFrame(outlines, "string").select(decode_vertices(F.col("value")).alias("v")).collect()
+    assert [r.v if r.v is None else len(r.v) for r in found] == [None, 1, 0]
