@@ -10,6 +10,7 @@ however long it is, and the result equals merging by rank.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import re
 from collections import defaultdict
@@ -18,6 +19,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -174,7 +176,12 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 @lru_cache(2)
 def _vocabulary(content: bytes, pattern: str) -> ByteBpe:
-    """A worker builds each vocabulary once and keeps it for later tasks."""
+    """A worker builds each vocabulary once and keeps it for later tasks.
+
+    Workers serve one job after another, so what earlier ones left unused goes back to the machine first.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
     return ByteBpe(parse_ranks(content), pattern)
 
 
