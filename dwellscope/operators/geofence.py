@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import (Vertex, contains_expr, decode_vertices, edge_crossing_cols,
                                   outline_edges)
 from ..functions.positions import usable_xy
-from .readings import with_xy
+from .readings import with_xy, with_xy_once
 
 STRIPES = 512
 
@@ -110,7 +110,7 @@ def geofence_filter(pings: DataFrame, areas: DataFrame, area_id: int) -> DataFra
     slots = route_slots(areas, [area_id])
     if not slots or not slots[0].vertices:
         return pings.where(F.lit(False))
-    df = with_xy(pings)
+    df = with_xy_once(pings)
     inside = inside_columns(F.col("x"), F.col("y"), slots)[area_id]
     return df.where(inside).select(*pings.columns)
 

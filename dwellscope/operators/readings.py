@@ -22,6 +22,16 @@ def with_xy(df: DataFrame, strict: bool = False) -> DataFrame:
     return df.withColumns({"x": x, "y": y})
 
 
+def with_xy_once(df: DataFrame) -> DataFrame:
+    """``with_xy`` for rows that are filtered by position next.
+
+    Spark moves a filter below a projection by repeating the projected expressions in it, once for every edge
+    tested.  It doesn't move one below a generator, so here each position is decoded once.
+    """
+    x, y = position_xy(F.col("POSITION"), df.schema["POSITION"].dataType)
+    return df.select("*", F.inline(F.array(F.struct(x.alias("x"), y.alias("y")))))
+
+
 def with_us(df: DataFrame) -> DataFrame:
     """Add ``us``: WINDOW_START as epoch microseconds."""
     return df.withColumn("us", epoch_us(F.col("WINDOW_START"), df.schema["WINDOW_START"].dataType))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, approx, cases, distributions, dwell, forecast, geofence, movement
-from ..operators import companions, discovery, overlap, presence, quality, readings, routes
+from ..operators import (companions, discovery, handover, nearest, overlap, presence, quality, readings, routes,
+                         windows)
 from ..sources import tables
 from .folder import TableFolder
 
@@ -364,3 +365,18 @@ def arrival_forecast(spark: SparkSession, folder: str, cut=datetime(2026, 3, 14)
 def co_travel_groups(spark: SparkSession, folder: str, shared: int = 10) -> DataFrame:
     t = _f(spark, folder)
     return companions.co_travel_groups(t.pings(), t.areas(), ZONE_SET, shared)
+
+
+def collector_handover(spark: SparkSession, folder: str) -> DataFrame:
+    t = _f(spark, folder)
+    return handover.collector_handover(t.pings(), t.ping_docs())
+
+
+def nearest_area(spark: SparkSession, folder: str) -> DataFrame:
+    t = _f(spark, folder)
+    return nearest.nearest_area(t.pings(), t.areas())
+
+
+def case_window_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    t = _f(spark, folder)
+    return windows.case_window_traffic(t.cases(), t.results(), t.pings())

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 def all_sql() -> dict[str, str]:
     from .operators import (activity, cases, discovery, distributions, dwell, geofence, movement, presence, quality,
-                            readings, routes)
+                            readings, routes, windows)
     from .sources import tables
     from .streaming import ingest, reports as streams
     return {
+        "case_window_traffic": windows.CASE_WINDOW_TRAFFIC_SQL,
         "position_heatmap": presence.POSITION_HEATMAP_SQL,
         "report_completeness": presence.REPORT_COMPLETENESS_SQL,
         "transit_time_table": discovery.TRANSIT_TIME_TABLE_SQL,
