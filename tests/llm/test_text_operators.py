@@ -59,6 +59,21 @@ def test_notices_are_found_with_changed_words_and_nothing_else(spark):
     assert license_notices(docs.where("false"), LICENSES).count() == 0
 
 
+def test_notices_broken_up_by_other_words_are_found_whole(spark):
+    """Made-up words stand in the middle of a notice, or in two places of it."""
+    words, before = LICENSES["MIT"][1].replace("{", "").replace("}", "").split(), "\u0130 nothing here of any kind. "
+    third, half, put_in = len(words) // 3, len(words) // 2, [7, 20, 50, 150]
+    texts = [before + " ".join(words[:half] + ["filler"] * n + words[half:]) for n in put_in]
+    texts.append(before + " ".join(words[:third] + ["some"] * 40 + words[third:2 * third] + ["more"] * 60 + words[2 * third:]))
+    texts.append(" ".join(words) + " and then " + texts[2])
+    texts.append(before + " ".join(words[half:] + ["filler"] * 20 + words[:half]))
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), DOCS), LICENSES).collect()
+    whole = [(r.doc_id, texts[r.doc_id][r.start:r.end]) for r in found if r.license == "MIT" and r.coverage == 1]
+    end = " ".join(words).rstrip(".")
+    want = [(i, t[len(before):].rstrip(".")) for i, t in enumerate(texts[:5])] + [(5, end), (5, texts[2][len(before):].rstrip("."))]
+    assert sorted(whole) == sorted(want) and len(found) == len(want)
+
+
 def notices(spark, texts: list[str]) -> list[list[str]]:
     found = license_notices(spark.createDataFrame(list(enumerate(texts)), DOCS), LICENSES).collect()
     return [[r.license for r in sorted(found, key=lambda r: r.start) if r.doc_id == i] for i in range(len(texts))]
