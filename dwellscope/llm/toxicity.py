@@ -25,19 +25,25 @@ from .labelled import label_rows, score_counts, sigmoid_fit
 STEPS = [(1, 1, 1), (2, 1, 1), (1, 2, 1), (1, 1, 2), (2, 2, 2)]
 #: What a subsequence's weight is multiplied by for each character it reaches over.
 DISCOUNT = 0.7
+#: About the share of its decision value that an insult keeps when a character is put in.
+DISGUISED = 0.6
 #: Subsequences are hashed to this many cells.
 CELLS = 1 << 20
 #: Parts of a sentence that end at white space; only a longer word is cut.
 PIECES = r"(?s)\S(?:.{0,1998}\S)?(?!\S)|\S{2000}"
 #: Letters written apart, such as "a b c d", are read as one word.
 SPACED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
+#: Letters with one to three signs between any two, such as "a-b--c", are read as one word as well.
+DIVIDED = re.compile(r"(?<![^\W_])[^\W\d_](?:(?:[^\w\s]|_){1,3}[^\W\d_]){2,}(?![^\W_])")
+SIGNS = re.compile(r"[\W_]+")
 START, END = "\x02", "\x03"
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words of a text, and words whose letters are spaced out."""
+    """Lower-case words of a text, and words whose letters are spaced out or divided by signs."""
     text = (text or "").lower()
-    return text.split() + ["".join(m.split()) for m in SPACED.findall(text)]
+    return (text.split() + ["".join(m.split()) for m in SPACED.findall(text)]
+            + [SIGNS.sub("", m) for m in DIVIDED.findall(text)])
 
 
 def subsequences(words: list[str]):
@@ -205,6 +211,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column, key: str =
 
     picked = sampled(marked, key, 0.0, documents).union(sampled(marked, key, 1.0, documents))
     seen = docs.join(F.broadcast(picked), key).select(worst_word(text).alias("raw"), "y").checkpoint()
+    # Few documents to learn from hide their insults.  The limit is set as if all did.
+    seen = seen.withColumn("raw", F.when((F.col("y") == 1) & (F.col("raw") > 0), F.col("raw") * DISGUISED).otherwise(F.col("raw")))
     slope, offset = sigmoid_fit(*score_counts(seen, "raw", "y", -3.0, 5.0))
     # The sample may hold a larger share of label 1 than all labelled documents do.
     toxic, clean = rate * rows, (1 - rate) * rows

@@ -181,6 +181,25 @@ def test_classifiers_on_held_out_documents(spark, label, scorer):
     assert scorer(docs.where("false"), labels, fold != 1).count() == 0
 
 
+def test_insults_with_signs_or_letters_put_in_are_found(spark):
+    """The insults are made up.  Only their plain forms are in the documents to learn from."""
+    rng = random.Random(4)
+    plain = ["grobnikar", "zwaddelfink", "pluttermook"]
+    harmless = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(3, 9))) for _ in range(400)]
+
+    def text(*extra):
+        return " ".join(rng.choices(harmless, k=20) + list(extra) + rng.choices(harmless, k=20)) + "."
+
+    rows = [(i, text(*[rng.choice(plain)] * (i % 2))) for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic long")
+    hidden = [f(w) for w in plain for f in ("-".join, "--".join, "._.".join, " ".join, lambda w: w[:4] + "x" + w[4:], str.upper)]
+    clean = ["e-mail", "U.S.A.", "a-b-c", "x - y - z", "well-known", ""]
+    rows += [(1000 + i, text(w)) for i, w in enumerate(hidden)] + [(2000 + i, text(w)) for i, w in enumerate(clean)]
+    scores = toxicity_scores(spark.createDataFrame(rows, DOCS), labels, F.lit(True))
+    found = {r.doc_id for r in scores.where("score >= 0.7 and doc_id >= 1000").collect()}
+    assert found == set(range(1000, 1000 + len(hidden)))
+
+
 def test_long_sentences_are_learned_from_in_parts(spark):
     words = [f"word{i}" for i in range(3000)] + ["x" * 4500, "end"]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, "short one. another")], DOCS)
