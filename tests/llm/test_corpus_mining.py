@@ -45,6 +45,18 @@ def test_texts_without_repeats_against_counts(spark):
     assert without_repeats(docs.where("false")).count() == 0
 
 
+def test_texts_that_repeat_only_themselves(spark):
+    """Made-up texts of one short pattern each, which no other text shares, some between other words."""
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    texts = [letters(p) * (150 // p + 1) for p in (1, 2, 3, 7, 20, 39, 41)]
+    texts += [letters(60) + (letters(p) * 60)[:n] + letters(60) for p in (1, 2, 5, 30) for n in (39, 40, 41, 45, 60, 75)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, least=40, gram=8).collect()}
+    want = list(uncovered([t.encode() for t in texts], 40))
+    assert [found[i] for i in range(len(texts))] == want and sum(n > 0 for n, _, _ in want) > 10
+
+
 def test_crowded_blocks_are_dealt_out_again(spark):
     texts = [t.encode() for t in made_texts() if t]
     rows = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)], "ref long, copies long, data binary")
