@@ -34,3 +34,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_coarse_scan_is_spread_over_cores(spark, data_dir):
     df = TableFolder(spark, f"{data_dir}/sf0.001").pings()
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_areas_of_a_reading_are_found_in_compiled_code(spark, data_dir):
+    """Positions are decoded once, and the generator holds neither the edge tests nor a lambda, which Spark interprets."""
+    plan = _plan(reports.geofence_join(spark, f"{data_dir}/sf0.001"))
+    assert "explode(_hits" in plan and "explode(filter" not in plan
+    assert plan.count("AS _hits") == 1 and plan.count("inline(array(struct(x") == 1
