@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +26,8 @@ from ..operators.readings import source_readings
 from .sinks import path_exists
 
 CLEAN_COLUMNS = ["_id", "source", "climac", "ts", "x", "y"]
-REPEAT_KEY = ["source", "CLIMAC", "us", "position_hash"]
-STORED = "_id string, source string, CLIMAC string, us long, position_hash string, x double, y double, day date"
+REPEAT_KEY = ["source", "CLIMAC", "us", "raw_position"]
+STORED = "_id string, source string, CLIMAC string, us long, raw_position string, x double, y double, day date"
 
 
 def tagged(pings: DataFrame, docs: DataFrame) -> DataFrame:
@@ -42,10 +43,10 @@ def tagged(pings: DataFrame, docs: DataFrame) -> DataFrame:
 
 def load_batch(rows: DataFrame, clean_path: str, quarantine_path: str, load_id: int) -> None:
     """Add one load (a batch or a micro-batch of tagged rows) to both tables."""
-    rows = rows.persist()  # read twice; a lost executor recomputes its part
+    # Read twice.  Kept on disk, the rows leave memory to the sort by day; a lost executor recomputes its part.
+    rows = rows.persist(StorageLevel.DISK_ONLY)
     try:
-        (rows.where(F.col("reason").isNull())
-         .withColumns({"day": us_to_date(F.col("us")), "position_hash": F.sha2("raw_position", 256)})
+        (rows.where(F.col("reason").isNull()).withColumn("day", us_to_date(F.col("us")))
          .select("_id", *REPEAT_KEY, "x", "y", "day").write.mode("append").partitionBy("day").parquet(clean_path))
         bad = rows.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id).cast("long"))
         (bad.select("_id", "source", "CLIMAC", "us", "raw_position", "reason", "load_id")
@@ -60,7 +61,8 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     if not path_exists(spark, clean_path):
         return spark.createDataFrame([], "_id string, source string, climac string, ts timestamp_ntz, "
                                          "x double, y double")
-    t = (spark.read.schema(STORED).parquet(clean_path).groupBy(*REPEAT_KEY, "day")
+    # Few readings are repeats, so rows are dealt out first and sorted once, not also before the shuffle.
+    t = (spark.read.schema(STORED).parquet(clean_path).repartition(*REPEAT_KEY).groupBy(*REPEAT_KEY)
          .agg(F.min(F.struct("_id", "x", "y")).alias("r")).select("r.*", *REPEAT_KEY))
     return t.select("_id", "source", F.col("CLIMAC").alias("climac"), us_to_ts(F.col("us")).alias("ts"),
                     "x", "y")

@@ -10,6 +10,7 @@ from dwellscope.plans import reports
 from dwellscope.session import new_work_dir
 from dwellscope.streaming import ingest, reports as streams
 from dwellscope.streaming.sinks import append_batch, read_latest
+from helpers import T0, pings_df
 
 ROUTE = [2, 3, 5, 8]
 
@@ -110,3 +111,13 @@ def test_writes_that_stopped_before_their_first_file_can_be_rerun(spark):
     assert sorted(tuple(r) for r in read_latest(spark, f"{root}/keyed", ["k"]).collect()) == [(1, 5), (2, 6)]
     assert ingest.read_clean(spark, f"{root}/clean").count() == 0
     assert DwellTable(spark, root).merged_days() == set()
+
+
+def test_clean_readings_are_sorted_only_after_their_shuffle(spark):
+    docs = spark.createDataFrame([("d1", "a", float(T0), ("5", "5"))], schemas.PING_DOCS)
+    rows = [("a", 0, 5, 5), ("a", 0, 5, 5), ("a", 0, "5.0", 5), ("a", 30, 5, 5), ("a", 30, "junk")]
+    clean = ingest.ping_ingest(pings_df(spark, rows), docs, new_work_dir(spark, "clean"), new_work_dir(spark, "quarantine"), load_id=1)
+    assert sorted(r._id for r in clean.collect()) == [f"{i:024x}" for i in (0, 2, 3)] + ["d1"]
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    plan = plan[plan.find("Initial Plan"):]
+    assert "Exchange" in plan and "Sort" not in plan[plan.index("Exchange"):]
