@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import dwell_label, dwell_minutes
@@ -69,14 +69,38 @@ def visit_numbers(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         w.rowsBetween(Window.unboundedPreceding, 0))).alias("visit"))
 
 
+def visit_part(us: Column, gap_seconds: int) -> Column:
+    """The fixed stretch of time that a reading falls in, as long as the longest silence within a visit."""
+    return floor_us(us, max(gap_seconds * US_PER_SECOND, 1)).alias("part")
+
+
+def with_visits(parts: DataFrame, gap_seconds: int, first: str = "lo", last: str = "hi") -> DataFrame:
+    """Adds ``visit_us``, the start of the visit, to the summed up readings of each device and ``visit_part``.
+
+    Readings in one part are never further apart than the gap, so they belong to one visit and need no sorting.
+    Only the parts, each with its ``first`` and ``last`` reading, are put in order: one row for each stretch in
+    which the device was seen, however many readings it has.
+    """
+    device = Window.partitionBy("climac").orderBy("part")
+    goes_on = F.col(first) - F.lag(last).over(device) <= F.lit(gap_seconds * US_PER_SECOND)
+    start = F.when(goes_on, F.lit(None)).otherwise(F.col(first))
+    return parts.withColumn("visit_us", start).withColumn("visit_us", F.last("visit_us", ignorenulls=True).over(
+        device.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def visit_parts(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``(climac, part, lo, hi, n, visit_us)``: first, last and number of readings per device and part of a visit."""
+    return with_visits(readings.groupBy("climac", visit_part(F.col("us"), gap_seconds)).agg(
+        F.min("us").alias("lo"), F.max("us").alias("hi"), F.count("*").alias("n")), gap_seconds)
+
+
 def device_visits(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Visits: maximal runs of a device's readings at most ``gap_seconds`` apart."""
-    visits = visit_numbers(device_readings(pings), gap_seconds)
-    agg = visits.groupBy("climac", "visit").agg(F.min("us").alias("lo"), F.max("us").alias("hi"),
-                                                F.sum("n").alias("readings"))
-    return agg.select("climac", us_to_ts(F.col("lo")).alias("visit_start"),
+    agg = visit_parts(device_readings(pings), gap_seconds).groupBy("climac", "visit_us").agg(
+        F.max("hi").alias("hi"), F.sum("n").alias("readings"))
+    return agg.select("climac", us_to_ts(F.col("visit_us")).alias("visit_start"),
                       us_to_ts(F.col("hi")).alias("visit_end"), "readings",
-                      minutes_half_even((F.col("hi") - F.col("lo")) / F.lit(float(US_PER_SECOND)))
+                      minutes_half_even((F.col("hi") - F.col("visit_us")) / F.lit(float(US_PER_SECOND)))
                       .alias("minutes"))
 
 
