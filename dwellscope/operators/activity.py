@@ -109,19 +109,18 @@ def visit_area_dwell(pings: DataFrame, areas: DataFrame, gap_seconds: int = 1800
     """Per device visit and area entered during it: first and last seen inside,
     readings inside, minutes and dwell label.
 
-    Each reading is tied to its visit by an equi-join on (device, window), so
-    a busy device is spread over many keys rather than one.
+    Readings inside an area are summed up per part of a visit before they meet the visits.
     """
     readings = device_readings(pings, keep_id=True)
-    visits = visit_numbers(readings.select("climac", "us"), gap_seconds)
-    starts = visits.groupBy("climac", "visit").agg(F.min("us").alias("start_us"))
-    hits = geofence_join(readings, areas, key=["_id"])
-    tied = hits.join(visits.select("climac", "us", "visit"), ["climac", "us"])
-    agg = tied.groupBy("climac", "visit", "area_id").agg(
-        F.min("us").alias("lo"), F.max("us").alias("hi"), F.count("*").alias("readings"))
+    visits = visit_parts(readings, gap_seconds).select("climac", "part", "visit_us")
+    inside = (geofence_join(readings, areas, key=["_id"])
+              .groupBy("climac", visit_part(F.col("us"), gap_seconds), "area_id")
+              .agg(F.min("us").alias("lo"), F.max("us").alias("hi"), F.count("*").alias("n")))
+    agg = inside.join(visits, ["climac", "part"]).groupBy("climac", "visit_us", "area_id").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("readings"))
     total = dwell_minutes(F.col("readings"), period_seconds)
-    return agg.join(starts, ["climac", "visit"]).select(
-        "climac", us_to_ts(F.col("start_us")).alias("visit_start"), "area_id",
+    return agg.select(
+        "climac", us_to_ts(F.col("visit_us")).alias("visit_start"), "area_id",
         us_to_ts(F.col("lo")).alias("first_seen"), us_to_ts(F.col("hi")).alias("last_seen"),
         "readings", total.alias("total"), dwell_label(total).alias("category"))
 
