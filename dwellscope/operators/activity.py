@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import dwell_label, dwell_minutes
 from ..functions.positions import usable_xy
-from ..functions.timefns import (US_PER_DAY, US_PER_HOUR, US_PER_SECOND, floor_us,
+from ..functions.timefns import (US_PER_HOUR, US_PER_SECOND, floor_us,
                                  minutes_half_even, us_to_date, us_to_ts)
 from .geofence import all_outlines, geofence_join, inside_columns, route_slots
 from .readings import device_readings, with_us, with_xy
@@ -39,36 +39,6 @@ def daily_devices(pings: DataFrame) -> DataFrame:
         "day", "devices", "readings", F.coalesce("new_devices", F.lit(0)).alias("new_devices"))
 
 
-def visit_numbers(readings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """``(climac, us, n, visit)``: each distinct reading time of a device with its visit number.
-
-    Readings are first counted per (device, window).  Gaps are then found
-    inside (device, day) chunks; whether a chunk's first reading opens a new
-    visit, and how many visits precede the chunk, come from per-chunk
-    summaries.  So no task orders more than one day of one device, however
-    many readings the device has, and visits may still span days.
-    """
-    g = F.lit(gap_seconds * US_PER_SECOND)
-    per = (readings.groupBy("climac", "us").agg(F.count("*").alias("n"))
-           .withColumn("chunk", floor_us(F.col("us"), US_PER_DAY)))
-    w = Window.partitionBy("climac", "chunk").orderBy("us")
-    gap = F.col("us") - F.lag("us").over(w)
-    per = per.withColumn("first_in_chunk", gap.isNull()).withColumn(
-        "new", F.when(gap.isNotNull() & (gap > g), 1).otherwise(0))
-    ends = per.groupBy("climac", "chunk").agg(F.min("us").alias("c_first"), F.max("us").alias("c_last"),
-                                              F.sum("new").alias("inner_starts"))
-    wc = Window.partitionBy("climac").orderBy("chunk")
-    prev_last = F.lag("c_last").over(wc)
-    ends = ends.withColumn("opens", F.when(prev_last.isNull() | (F.col("c_first") - prev_last > g), 1)
-                           .otherwise(0))
-    ends = ends.withColumn("offset", F.coalesce(F.sum(F.col("inner_starts") + F.col("opens")).over(
-        wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rows = per.join(ends.select("climac", "chunk", "opens", "offset"), ["climac", "chunk"])
-    start = F.when(F.col("first_in_chunk"), F.col("opens")).otherwise(F.col("new"))
-    return rows.select("climac", "us", "n", (F.col("offset") + F.sum(start).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))).alias("visit"))
-
-
 def visit_part(us: Column, gap_seconds: int) -> Column:
     """The fixed stretch of time that a reading falls in, as long as the longest silence within a visit."""
     return floor_us(us, max(gap_seconds * US_PER_SECOND, 1)).alias("part")

@@ -14,10 +14,10 @@ from ..functions.devices import PLACEHOLDER_MAC
 from ..functions.positions import usable_xy
 from ..functions.timefns import US_PER_HOUR, US_PER_SECOND
 from ..session import checkpoint_root
-from .activity import visit_numbers
+from .activity import visit_part, visit_parts
 from .geofence import geofence_join, inside_columns, route_slots
 from .readings import device_readings
-from .routes import exact_quantile, first_seen_per_area
+from .routes import exact_quantiles, first_seen_per_area
 
 
 def transit_time_table(pings: DataFrame, areas: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -27,19 +27,19 @@ def transit_time_table(pings: DataFrame, areas: DataFrame, gap_seconds: int = 18
     trips are bounded by the area table, not by the readings.
     """
     readings = device_readings(pings, keep_id=True).where(F.col("climac") != PLACEHOLDER_MAC)
-    visits = visit_numbers(readings.select("climac", "us"), gap_seconds).select("climac", "us", "visit")
-    hits = geofence_join(readings, areas, key=["_id"]).select("climac", "us", "area_id").distinct()
-    entries = hits.join(visits, ["climac", "us"]).groupBy("climac", "visit", "area_id").agg(F.min("us").alias("us"))
-    trips = (entries.groupBy("climac", "visit").agg(F.collect_list(F.struct("us", "area_id")).alias("all"))
+    visits = visit_parts(readings, gap_seconds).select("climac", "part", "visit_us")
+    hits = (geofence_join(readings, areas, key=["_id"])
+            .groupBy("climac", visit_part(F.col("us"), gap_seconds), "area_id").agg(F.min("us").alias("us")))
+    entries = hits.join(visits, ["climac", "part"]).groupBy("climac", "visit_us", "area_id").agg(F.min("us").alias("us"))
+    trips = (entries.groupBy("climac", "visit_us").agg(F.collect_list(F.struct("us", "area_id")).alias("all"))
              .select("all", F.explode("all").alias("a"))
              .select("a", F.explode(F.filter("all", lambda e: e.us > F.col("a.us"))).alias("b"))
              .select(F.col("a.area_id").alias("origin_id"), F.col("b.area_id").alias("destination_id"),
                      F.floor(F.pmod(F.col("a.us"), F.lit(24 * US_PER_HOUR)) / US_PER_HOUR).cast("int").alias("hour"),
                      ((F.col("b.us") - F.col("a.us")) / US_PER_SECOND).cast("long").alias("seconds")))
     keys = ["origin_id", "destination_id", "hour"]
-    median = exact_quantile(trips, keys, "seconds", 0.5).withColumnRenamed("seconds", "median_seconds")
-    p90 = exact_quantile(trips, keys, "seconds", 0.9).withColumnRenamed("seconds", "p90_seconds")
-    return trips.groupBy(*keys).agg(F.count("*").alias("trips")).join(median, keys).join(p90, keys)
+    return (exact_quantiles(trips, keys, "seconds", {"median_seconds": 0.5, "p90_seconds": 0.9})
+            .select(*keys, F.col("n").alias("trips"), "median_seconds", "p90_seconds"))
 
 
 def route_discovery(pings: DataFrame, areas: DataFrame, share: float = 0.05, longest: int = 4) -> DataFrame:
