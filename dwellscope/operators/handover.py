@@ -21,7 +21,8 @@ def collector_handover(pings: DataFrame, docs: DataFrame) -> DataFrame:
     both = (unify_ping_sources(pings, docs)
             .select("source", "_id", "climac", "us", floor_us(F.col("us"), US_PER_HOUR).alias("hour"), "x", "y"))
     late, main = both.where("source = 'ping_docs'"), both.where("source = 'pings'")
-    moments = main.groupBy("climac", "hour", "us").agg(F.min_by(F.struct("_id", "x", "y"), "_id").alias("ping"))
+    # Dealt out by hour once: both sums below then find their rows together and shuffle nothing more.
+    moments = main.repartition("climac", "hour").groupBy("climac", "hour", "us").agg(F.min_by(F.struct("_id", "x", "y"), "_id").alias("ping"))
     lists = moments.groupBy("climac", "hour").agg(
         F.collect_list(F.struct("us", "ping")).alias("pings"), F.max_by(F.struct("us", "ping"), "us").alias("last"))
     asked = late.select("climac", "hour").distinct()

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import uuid
 from collections import defaultdict
 
@@ -43,6 +44,13 @@ def test_handover_equals_a_search_through_all_readings(spark):
     assert collector_handover(pings_df(spark, []), spark.createDataFrame(docs, schemas.PING_DOCS)).where("ping_id is not null").isEmpty()
 
 
+def test_handover_shuffles_readings_once(spark):
+    docs = spark.createDataFrame([("d", "a", float(T0), ("3", "4"))], schemas.PING_DOCS)
+    plan = collector_handover(pings_df(spark, [("a", 0, 1, 1)]), docs)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert dealt and not any(re.search(r"\bus#", columns) for columns in dealt)
+
+
 def to_edge(x, y, a, b):
     dx, dy = b[0] - a[0], b[1] - a[1]
     n = dx * dx + dy * dy
