@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.devices import PLACEHOLDER_MAC
 from ..functions.geometry import decode_vertices, outline_status, vertex_count
+from ..sources.tables import dealt_out
 from .readings import with_xy
 
 # Defect kinds counted per collector, in report order.
@@ -41,8 +42,10 @@ def _source_quality(df: DataFrame, source: str) -> DataFrame:
     counted = row.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("issue"), F.col(f"`{k}`").cast("long").alias("n"))
         for k in flags])).alias("r")).select("r.*")
-    # A repeat is every copy after the earliest-stored one of a (device, time, position).
-    repeats = (df.groupBy("CLIMAC", "WINDOW_START", "POSITION").agg(F.count("*").alias("c"))
+    # A repeat is every copy after the earliest-stored one of a (device, time, position).  Few readings are repeats,
+    # so rows are dealt out first: grouping each part of the files would only fill the memory of its task.
+    reading = ["CLIMAC", "WINDOW_START", "POSITION"]
+    repeats = (dealt_out(df.select(*reading), reading).groupBy(*reading).agg(F.count("*").alias("c"))
                .agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("n"))
                .select(F.lit("repeat").alias("issue"), "n"))
     return counted.unionByName(repeats).select(F.lit(source).alias("source"), "issue", "n")

@@ -1,10 +1,13 @@
 """Physical plan shape of the main jobs."""
 
 from dwellscope.operators.dwell import dwell_report
+from dwellscope.operators.quality import ping_quality_report
 from dwellscope.plans import reports
 from dwellscope.plans.folder import TableFolder
 from dwellscope.sources.tables import read_pings
 
+from helpers import pings_df
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -41,3 +44,12 @@ def test_areas_of_a_reading_are_found_in_compiled_code(spark, data_dir):
     plan = _plan(reports.geofence_join(spark, f"{data_dir}/sf0.001"))
     assert "explode(_hits" in plan and "explode(filter" not in plan
     assert plan.count("AS _hits") == 1 and plan.count("inline(array(struct(x") == 1
+
+
+def test_readings_are_dealt_out_before_repeats_are_counted(spark):
+    """No task gathers the distinct readings of its part of the files, and repeats are counted with NULLs equal."""
+    pings = pings_df(spark, [("a", 0, 1, 2), ("a", 0, 1, 2), ("a", 0, 1, 2), (None, None, None), (None, None, None), ("b", 0, 1, 2)])
+    df = ping_quality_report(pings, pings.limit(0))
+    counting = [line for line in _plan(df).split("\n") if "keys=[CLIMAC" in line or "REPARTITION_BY_NUM" in line]
+    assert "REPARTITION_BY_NUM" in counting[-1]
+    assert {(r.source, r.n) for r in df.where("issue = 'repeat'").collect()} == {("pings", 3), ("ping_docs", 0)}
